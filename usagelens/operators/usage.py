@@ -188,3 +188,26 @@ def apply_retention(df: DataFrame, time_col: str, as_of: dt.date | str, keep: st
     """
     cutoff = F.to_timestamp(F.lit(str(as_of))) - F.expr(f"INTERVAL {keep}")
     return df.where(F.col(time_col) >= cutoff)
+
+
+def filter_domains(staged: DataFrame) -> DataFrame:
+    """Values offered by the dashboard filters as (dimension, value) rows.
+
+    first_date and last_date are the smallest and largest UTC dates of
+    window_start; then one row per distinct feature and per distinct user.
+    No staged rows give no rows.
+    """
+    dates = staged.agg(
+        F.date_format(F.min("window_start"), "yyyy-MM-dd").alias("first_date"),
+        F.date_format(F.max("window_start"), "yyyy-MM-dd").alias("last_date"),
+    ).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("first_date").alias("dimension"), F.col("first_date").alias("value")),
+                F.struct(F.lit("last_date").alias("dimension"), F.col("last_date").alias("value")),
+            )
+        ).alias("d")
+    ).select("d.dimension", "d.value").where(F.col("value").isNotNull())
+    features = staged.select(F.lit("feature").alias("dimension"), F.col("feature").alias("value")).distinct()
+    users = staged.select(F.lit("user").alias("dimension"), F.col("user_id").alias("value")).distinct()
+    return dates.unionByName(features).unionByName(users)

@@ -67,3 +67,8 @@ def user_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_over_time(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
     """Total staged events per day, week or month."""
     return wall_clock(feat.events_over_time(staged(spark, data_dir), grain))
+
+
+def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date range, features and users offered by the dashboard filters."""
+    return ops.filter_domains(staged(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,7 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must materialise intermediate tables or write their output
     somewhere durable use this folder, so that executors on any host can read
-    what another wrote and a lost executor does not lose the data.
+    what another wrote and a lost executor does not lose the data.  Only a
+    local-mode session without the setting gets a fresh temporary folder; on
+    a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -38,6 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared disk.
+        root = tempfile.mkdtemp(prefix="usagelens-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
