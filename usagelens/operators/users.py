@@ -60,16 +60,14 @@ def enrich_users(registrations: DataFrame, as_of: dt.date | str) -> DataFrame:
 def user_profiles(users: DataFrame) -> DataFrame:
     """One profile per user_id: the row with the latest join_date.
 
-    A per-user ``max_by`` is a partial aggregate, so repeated registrations
-    never meet in one task.  Rows tied on the latest date with different
-    values leave the choice open.
+    The maximum of a struct led by join_date is a partial aggregate, so
+    repeated registrations never meet in one task.  Rows tied on the latest
+    date with different values are decided by the remaining columns in
+    order (NULL lowest), which keeps the choice repeatable.
     """
     cols = [c for c in users.columns if c != "user_id"]
     latest = users.groupBy("user_id").agg(
-        F.coalesce(
-            F.max_by(F.struct(*cols), F.col("join_date")),
-            F.first(F.struct(*cols)),
-        ).alias("p")
+        F.max(F.struct(F.col("join_date").alias("__latest"), *[F.col(c) for c in cols])).alias("p")
     )
     return latest.select("user_id", *[F.col(f"p.{c}").alias(c) for c in cols])
 

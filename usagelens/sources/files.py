@@ -59,6 +59,8 @@ def write_csv(
         .option("header", True)
         .option("timestampFormat", timestamp_format)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -74,6 +76,20 @@ def convert_json_to_csv(spark: SparkSession, json_path: str, output_path: str, m
     return int(seen.get["rows"])
 
 
+def _csv_reader(spark: SparkSession, schema: T.StructType, header: bool):
+    # A quoted empty field is empty text and an unquoted one NULL, values may
+    # hold line breaks, and spaces and tabs are kept.
+    return (
+        spark.read.schema(schema)
+        .option("header", header)
+        .option("escape", '"')
+        .option("nullValue", "\u0000")
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def _all_text(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
@@ -109,9 +125,7 @@ def read_csv_table(
     width = len(names)
     positional = [f"c{i}" for i in range(width)]
     raw = (
-        spark.read.schema(_all_text(positional))
-        .option("header", False)
-        .option("escape", '"')
+        _csv_reader(spark, _all_text(positional), header=False)
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("file_path"))
     )
@@ -128,12 +142,7 @@ def read_csv_table(
     parts = []
     for layout in layouts:
         order = [layout[c] for c in positional]
-        part = (
-            spark.read.schema(_all_text(order))
-            .option("header", True)
-            .option("escape", '"')
-            .csv(list(layout["files"]))
-        )
+        part = _csv_reader(spark, _all_text(order), header=True).csv(list(layout["files"]))
         parts.append(part.select(*[_typed(f.name, f, timestamp_format) for f in schema.fields]))
     if not parts:
         return spark.createDataFrame([], schema)
