@@ -7,6 +7,7 @@ rows.  Output folders default to fresh folders below spark.checkpoint.dir.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,27 +151,42 @@ def build_marts(usage: DataFrame, funnel_steps: DataFrame, out_dir: str, process
     """Stage usage, write the intermediate tables and the two marts; return row counts.
 
     Staged rows are written first and every later table reads the stored
-    staging table, so staging runs once.  Popularity and spans are read
-    back from storage for the marts built on them.  Every table is
-    overwritten, so a rerun gives the same tables.
+    staging table, so staging runs once.  The intermediate tables depend only
+    on it, so their jobs are submitted together and Spark runs them side by
+    side; the marts then read the stored popularity and span tables.  Every
+    table is overwritten, so a rerun gives the same tables.
     """
     spark = usage.sparkSession
     path = {name: f"{out_dir}/{name}" for name in MART_TABLES}
     write_parquet(ops.stage_usage(usage, processed_at), path["stg_usage"])
     staged = ops.staged_core(spark.read.parquet(path["stg_usage"]))
-    write_parquet(feat.feature_popularity(staged), path["int_feature_popularity"])
-    write_parquet(ops.usage_by_time(staged), path["int_usage_by_time"])
-    write_parquet(ops.user_feature_matrix(staged), path["int_user_feature_matrix"])
-    write_parquet(sp.user_activity_span(staged), path["int_user_sessions"])
-    conversions = fun.funnel_step_conversion(fun.funnel_step_counts(funnel_steps))
-    write_parquet(conversions, path["int_funnel_conversions"])
+    _write_all(
+        {
+            path["int_feature_popularity"]: feat.feature_popularity(staged),
+            path["int_usage_by_time"]: ops.usage_by_time(staged),
+            path["int_user_feature_matrix"]: ops.user_feature_matrix(staged),
+            path["int_user_sessions"]: sp.user_activity_span(staged),
+            path["int_funnel_conversions"]: fun.funnel_step_conversion(fun.funnel_step_counts(funnel_steps)),
+        }
+    )
     spans = spark.read.parquet(path["int_user_sessions"])
-    write_parquet(sp.overview_kpis(spans), path["mart_dashboard_overview"])
     popularity = spark.read.parquet(path["int_feature_popularity"])
-    write_parquet(feat.ranked_features(popularity), path["mart_top_features"])
+    _write_all(
+        {
+            path["mart_dashboard_overview"]: sp.overview_kpis(spans),
+            path["mart_top_features"]: feat.ranked_features(popularity),
+        }
+    )
     return {name: spark.read.parquet(p).count() for name, p in path.items()}
 
 
+def _write_all(tables: dict) -> None:
+    """Write independent tables with concurrently submitted Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(write_parquet, df, target) for target, df in tables.items()]:
+            done.result()
+
+
 def mart_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, processed_at=PROCESSED_AT) -> DataFrame:
     """Materialise the staged, intermediate and mart tables; one row per table with its row count."""
     out_dir = out_dir or work_dir(spark, "marts")
