@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_COLUMNS = ["gender", "age", "user_segment", "region", "is_active"]
@@ -230,3 +230,34 @@ def user_feature_sets(
             F.col("workflow_step").cast("int"),
         )
     )
+
+
+TRACKED = ["gender", "birth_date", "subscription_tier", "trial_end_date", "region", "is_active"]
+
+
+def profile_snapshots(registrations: DataFrame, tracked: list[str] | None = None) -> DataFrame:
+    """History of profile versions per user (slowly changing dimension, type 2).
+
+    Exact repeats collapse.  Registrations of a user are ordered by join_date;
+    a new version starts whenever a tracked attribute differs from the
+    previous version.  valid_from is the version's join_date and valid_to the
+    next version's (NULL for the current one).  The window per user holds
+    that user's registrations only.
+    """
+    tracked = TRACKED if tracked is None else tracked
+    attrs = F.struct(*[F.col(c) for c in tracked])
+    rows = registrations.select("user_id", "join_date", *tracked).distinct()
+    order = Window.partitionBy("user_id").orderBy(F.col("join_date").asc_nulls_first(), F.col("attrs"))
+    changes = (
+        rows.withColumn("attrs", attrs)
+        .withColumn("prev", F.lag("attrs").over(order))
+        .where(F.col("prev").isNull() | ~F.col("attrs").eqNullSafe(F.col("prev")))
+    )
+    versions = Window.partitionBy("user_id").orderBy(F.col("join_date").asc_nulls_first(), F.col("attrs"))
+    return changes.select(
+        "user_id",
+        F.row_number().over(versions).cast("int").alias("version"),
+        *tracked,
+        F.col("join_date").alias("valid_from"),
+        F.lead("join_date").over(versions).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
