@@ -20,9 +20,19 @@ RUNTIME_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the library depends on; returns the session."""
+    """Apply the runtime settings the library depends on; returns the session.
+
+    Listing a table with thousands of partition folders (hourly tables)
+    runs as one Spark job; its width is capped at the cluster's default
+    parallelism rather than one task per folder.
+    """
     for key, value in RUNTIME_SETTINGS.items():
         spark.conf.set(key, value)
+    try:
+        width = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(max(1, width)))
+    except Exception:
+        pass
     return spark
 
 

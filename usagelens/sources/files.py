@@ -164,13 +164,26 @@ def write_partitioned(
 
     Rows are rebalanced on the partition columns before the write: adaptive
     execution splits a hot partition value over several tasks and merges
-    small ones, so no task receives an unbounded share.  ``dynamic`` with
-    overwrite mode replaces only the partitions present in ``df``.
+    small ones, so no task receives an unbounded share.  While writing, the
+    minimum coalesced partition size is lowered so that a small input with
+    many partition values (an hourly table) still spreads over all cores
+    instead of one task writing every folder.  ``dynamic`` with overwrite
+    mode replaces only the partitions present in ``df``.
     """
-    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "16KB")
+    try:
+        writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
