@@ -71,6 +71,7 @@ def test_weekly_totals_start_on_monday(staged):
 
 
 def test_extract_feature_rule(spark):
+    # Made-up payloads, some deliberately malformed or truncated.
     payloads = ['{"feature":"a"}', '{"feature": "a"}', '{"x":{"feature":"n"}}', None, '{"feature":""}', '{"feature":"Tr', "{}"]
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
     got = [r.f for r in df.select(feature_of(F.col("p")).alias("f")).collect()]
@@ -78,6 +79,7 @@ def test_extract_feature_rule(spark):
 
 
 def test_event_time_text_forms(spark):
+    # Made-up time texts, most deliberately invalid.
     texts = ["2024-01-05 10:20:30", "2024-01-05T10:20:30Z", "2024-01-05T10:20:30", "2024-13-01 00:00:00",
              "05/01/2024 10:00", "1706745600", "", None, "2024-02-30 00:00:00", "N/A"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

@@ -41,6 +41,7 @@ def test_tokens_keep_unicode_and_drop_single_characters(spark):
 
 @pytest.fixture(scope="module")
 def dirty(spark):
+    # Made-up rows with planted faults: NULLs, an unknown user, padding, out-of-range counts.
     usage = spark.createDataFrame(
         [
             (dt.datetime(2024, 1, 1), "u1", "search", 1),

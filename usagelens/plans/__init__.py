@@ -7,7 +7,7 @@ shared ``spark.checkpoint.dir``.  Timestamps in results are UTC wall-clock
 values.
 
 Several jobs have a DuckDB statement stating the same result in SQL; see
-``reference_sql``.
+``duckdb_sql``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """SQL (DuckDB dialect) computing the same result as job ``name``, if written."""
     path = resources.files("usagelens.plans").joinpath("sql", f"{name}.sql")
     if not path.is_file():
@@ -23,7 +23,7 @@ def reference_sql(name: str) -> str | None:
     return path.read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def duckdb_sql_names() -> list[str]:
+    """Names of the jobs that have a DuckDB statement."""
     folder = resources.files("usagelens.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
