@@ -187,11 +187,20 @@ def write_partitioned(
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files below ``path`` (file system metadata only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(conf).getContentSummary(p).getLength())
+    """Total size in bytes of the Parquet files below ``path``.
+
+    Asks the Hadoop file system for the folder's content summary (metadata
+    only).  Where the JVM is not reachable from Python, the sizes come from
+    the file metadata column of a scan instead.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return int(p.getFileSystem(conf).getContentSummary(p).getLength())
+    except Exception:
+        files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
+        return int(files.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0])
 
 
 def compact_table(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> int:
