@@ -234,3 +234,13 @@ def test_sessions_bucket_width_does_not_change_result(spark, sf0001):
     coarse = seq.gap_sessions(events, bucket_seconds=10 ** 9).collect()
     assert sorted(fine) == sorted(coarse)
     assert len(fine) > 0
+
+
+def test_distributed_positions_match_single_task(spark, sf001):
+    from usagelens.plans.common import staged
+
+    spans = sp.user_activity_span(staged(spark, sf001))
+    counts = spans.groupBy(F.col("session_duration_hours").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    wide = sorted((r.v, r.c, r.first_pos, r.upto, r.n) for r in sp.sorted_positions(counts).collect())
+    narrow = sorted((r.v, r.c, r.first_pos, r.upto, r.n) for r in sp._positions_in_one_task(counts).collect())
+    assert wide == narrow and wide[-1][3] == wide[-1][4]

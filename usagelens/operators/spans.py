@@ -3,8 +3,8 @@
 A span is a user's whole history in the hourly table: first and last active
 hour, distinct features, events and hourly rows.  Statistics over spans work on
 one value per user; quantiles and the mode first reduce the spans to distinct
-durations with counts, so the ordered pass runs over distinct durations (whole
-hours for hourly spans), never over raw events.
+durations with counts and locate positions with range-partitioned running
+counts, so no step is ordered in a single task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import hours_between
+from usagelens.session import checkpoint_root
 from usagelens.operators.usage import day_window, filter_usage
 
 SPAN_COLUMNS = [
@@ -115,62 +116,114 @@ def filtered_kpis(
     )
 
 
-def distribution_stats(values: DataFrame, col: str) -> DataFrame:
-    """One row: count, mean, median, mode, sample deviation, extremes and quartiles.
+def sorted_positions(counts: DataFrame) -> DataFrame:
+    """Distinct values with their counts and their range of positions in sorted order.
 
-    Quantile p is linearly interpolated at position p*(n-1) of the sorted
-    values.  The values are first reduced to (value, count) pairs; a running
-    count over the distinct values gives each value's range of sorted
-    positions, and the values at the floor and ceiling positions are picked
-    by an aggregate.  The mode is the most frequent value, the smallest on a
-    tie.  Moments are computed from the values directly, and the two one-row
-    aggregates are merged by a union and a final aggregate.
+    Input: (v, c) with distinct v.  Output: (v, c, first_pos, upto, n): the
+    value occupies positions [first_pos, upto) of the sorted list of n
+    values.  The values are range-partitioned once (both uses below read the
+    same exchange), each partition computes its running counts locally, and
+    the offset of every partition comes from the per-partition totals -- one
+    row per partition -- so no task ever holds more than its own range.
     """
-    v = F.col(col).cast("double")
-    base = values.where(v.isNotNull()).select(v.alias("v"))
-    moments = base.agg(
-        F.avg("v").alias("mean_v"),
-        F.stddev_samp("v").alias("std_v"),
-        F.min("v").alias("min_v"),
-        F.max("v").alias("max_v"),
+    parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
+    ranged = counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id())
+    totals = ranged.groupBy("pid").agg(F.sum("c").alias("pc"))
+    offsets = totals.select(
+        "pid",
+        F.coalesce(
+            F.sum("pc").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("offset"),
+        F.sum("pc").over(Window.partitionBy()).alias("n"),
     )
-    counts = base.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    # One row per distinct value: this single ordered pass is as wide as the set of distinct values.
+    local = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.withColumn("upto_local", F.sum("c").over(local))
+        .join(F.broadcast(offsets), "pid")
+        .select(
+            "v",
+            "c",
+            (F.col("offset") + F.col("upto_local") - F.col("c")).alias("first_pos"),
+            (F.col("offset") + F.col("upto_local")).alias("upto"),
+            "n",
+        )
+    )
+
+
+STAT_COLUMNS = ["n", "mean_v", "std_v", "min_v", "max_v", "mode_v", "q1_v", "median_v", "q3_v"]
+
+# Up to this many distinct values, one task orders them (checked before choosing).
+DISTINCT_VALUES_IN_ONE_TASK = 1_000_000
+
+
+def _positions_in_one_task(counts: DataFrame) -> DataFrame:
     ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (
+    return (
         counts.withColumn("upto", F.sum("c").over(ordered))
-        .withColumn("n", F.sum("c").over(Window.partitionBy()))
         .withColumn("first_pos", F.col("upto") - F.col("c"))
+        .withColumn("n", F.sum("c").over(Window.partitionBy()))
     )
 
+
+def distribution_stats(values: DataFrame, col: str) -> DataFrame:
+    """One row: count, mean, median, mode, sample deviation, extremes and quartiles.
+
+    The values are reduced once to (value, count) pairs, checkpointed to the
+    shared checkpoint folder; everything else reads those pairs.  Their
+    number decides how positions are found: up to a million distinct values
+    (whole hours for hourly spans) one task orders them, beyond that
+    ``sorted_positions`` spreads the work over range partitions.  Quantile p
+    is linearly interpolated at position p*(n-1) of the sorted values.  The
+    mode is the most frequent value, the smallest on a tie.  The sample
+    deviation is taken around the exact mean in the final aggregate.
+    """
+    spark = values.sparkSession
+    checkpoint_root(spark)
+    v = F.col(col).cast("double")
+    counts = values.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    head = counts.agg(
+        F.count(F.lit(1)).alias("distinct"),
+        F.sum("c").alias("n"),
+        F.sum(F.col("v") * F.col("c")).alias("total"),
+        F.min("v").alias("lo"),
+        F.max("v").alias("hi"),
+    ).first()
+    n = int(head["n"] or 0)
+    if n == 0:
+        schema = ", ".join(["n long"] + [f"{c} double" for c in STAT_COLUMNS[1:]])
+        return spark.createDataFrame([(0,) + (None,) * 8], schema)
+    mean = head["total"] / n
+    if head["distinct"] <= DISTINCT_VALUES_IN_ONE_TASK:
+        running = _positions_in_one_task(counts)
+    else:
+        running = sorted_positions(counts)
+
     def value_at(pos):
         return F.max(F.when((F.col("first_pos") <= pos) & (pos < F.col("upto")), F.col("v")))
 
     def quantile(p):
-        pos = F.lit(p) * (F.col("n") - 1)
+        pos = F.lit(p * (n - 1))
         lo, hi = F.floor(pos), F.ceil(pos)
-        v_lo, v_hi = value_at(lo), value_at(hi)
-        frac = F.max(pos - lo)
-        return v_lo + frac * (v_hi - v_lo)
+        return value_at(lo) + (pos - lo) * (value_at(hi) - value_at(lo))
 
-    picks = running.agg(
-        F.max("n").alias("n"),
+    squares = F.sum(F.col("c") * (F.col("v") - F.lit(mean)) ** 2)
+    std = F.sqrt(squares / F.lit(n - 1)) if n > 1 else F.lit(None)
+    return running.agg(
+        std.cast("double").alias("std_v"),
         F.min(F.struct((-F.col("c")).alias("neg_count"), F.col("v").alias("value")))["value"].alias("mode_v"),
         quantile(0.25).alias("q1_v"),
         quantile(0.5).alias("median_v"),
         quantile(0.75).alias("q3_v"),
-    )
-    stat_cols = ["n", "mean_v", "std_v", "min_v", "max_v", "mode_v", "q1_v", "median_v", "q3_v"]
-
-    def widen(df):
-        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("double").alias(c) for c in stat_cols])
-
-    merged = widen(moments).unionByName(widen(picks.withColumn("n", F.col("n").cast("double")))).agg(
-        *[F.max(c).alias(c) for c in stat_cols]
-    )
-    return merged.select(
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        *[F.col(c) for c in stat_cols[1:]],
+    ).select(
+        F.lit(n).cast("long").alias("n"),
+        F.lit(mean).cast("double").alias("mean_v"),
+        "std_v",
+        F.lit(head["lo"]).cast("double").alias("min_v"),
+        F.lit(head["hi"]).cast("double").alias("max_v"),
+        "mode_v",
+        "q1_v",
+        "median_v",
+        "q3_v",
     )
 
 
