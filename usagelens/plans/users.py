@@ -57,17 +57,3 @@ def user_activity_histogram(spark: SparkSession, data_dir: str, bins: int = 20)
     """Histogram of per-user total events in equal-width bins."""
     totals = user_totals(staged(spark, data_dir))
     return hist.equal_width_histogram(totals, "events", bins, "users")
-
-
-__all__ = [
-    "cohort_feature_adoption",
-    "engagement_segments",
-    "top_user_feature_heatmap",
-    "top_users",
-    "usage_by_segment",
-    "usage_tiers",
-    "usage_with_users",
-    "user_activity_histogram",
-    "user_feature_sets",
-    "wall_clock",
-]
