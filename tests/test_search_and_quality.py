@@ -92,3 +92,18 @@ def test_sessions_check_reports_only_problems(spark):
     zero = spark.createDataFrame([(dt.datetime(2024, 1, 1), "u", "f", 0)], "window_start timestamp, user_id string, feature string, event_count int")
     row = q.check_sessions(zero).first()
     assert (row.table_name, row.total_records, row.zero_event_sessions) == ("user_activity_span", 1, 1)
+
+
+def test_stored_index_gives_the_same_answers(spark, sf0001):
+    import tempfile
+
+    from usagelens.plans import search
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    search.build_index(spark, sf0001, f"{folder}/index")
+    stored = search.search_events(spark, sf0001, index_dir=f"{folder}/index").collect()
+    fresh = search.search_events(spark, sf0001).collect()
+    key = lambda r: (r.query_id, r.rank)
+    assert [(r.query_id, r.rank, r.doc_id) for r in sorted(stored, key=key)] == [
+        (r.query_id, r.rank, r.doc_id) for r in sorted(fresh, key=key)
+    ]

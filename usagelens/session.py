@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and _is_local(spark):
         # A single-machine session: its own disk is the shared disk.
         root = tempfile.mkdtemp(prefix="usagelens-")
         spark.sparkContext.setCheckpointDir(root)
@@ -63,6 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/usagelens/{name}-{uuid.uuid4().hex[:12]}"
