@@ -62,3 +62,37 @@ def test_mart_loading_prefers_stored_then_derives(spark, sf0001):
     assert {k: n for k, (_, n) in stored.items()} == {k: n for k, (_, n) in derived.items()}
     tables, source = marts.load_marts(spark, [("/nonexistent", "csv")], usage, None)
     assert source == "derived" and tables["int_funnel_conversions"].count() == 0
+
+
+def test_experiment_comparison_against_hand_computation(spark):
+    import math
+
+    usage = spark.createDataFrame(
+        [(T(2024, 1, 1), "a1", "f", 2), (T(2024, 1, 1), "a2", "f", 4), (T(2024, 1, 1), "b1", "f", 10),
+         (T(2024, 1, 1), "b1", "g", 2), (T(2024, 1, 1), "b2", "g", 6)],
+        USAGE,
+    )
+    steps = spark.createDataFrame(
+        [("onboarding", "a1", 3), ("onboarding", "b1", 3), ("onboarding", "b2", 3), ("onboarding", "a2", 1)],
+        "funnel_type string, user_id string, step_order int",
+    )
+    arms = spark.createDataFrame(
+        [("a1", "control"), ("a2", "control"), ("a3", "control"), ("b1", "treatment"), ("b2", "treatment")],
+        "user_id string, variant string",
+    )
+    got = {r.variant: r for r in ins.experiment_comparison(usage, steps, arms).collect()}
+    c, t = got["control"], got["treatment"]
+    assert (c.users, c.converted_users, t.users, t.converted_users) == (3, 1, 2, 2)
+    assert math.isclose(c.mean_events, 2.0) and math.isclose(t.mean_events, 9.0)
+    assert math.isclose(t.mean_features, 1.5) and math.isclose(c.mean_features, 2 / 3)
+    se = math.sqrt(statistics_var([12.0, 6.0]) / 2 + statistics_var([2.0, 4.0, 0.0]) / 3)
+    assert math.isclose(t.events_t, 7.0 / se)
+    pooled = 3 / 5
+    z = (1.0 - 1 / 3) / math.sqrt(pooled * (1 - pooled) * (1 / 2 + 1 / 3))
+    assert math.isclose(t.conversion_z, z) and c.conversion_z == 0.0
+
+
+def statistics_var(xs):
+    import statistics
+
+    return statistics.variance(xs)

@@ -134,3 +134,81 @@ def churn_scores(
         "risk",
         F.when(F.col("churn_score") >= 0.7, "high").when(F.col("churn_score") >= 0.4, "medium").otherwise("low"),
     )
+
+
+def experiment_comparison(
+    staged: DataFrame,
+    funnel_steps: DataFrame,
+    assignments: DataFrame,
+    funnel_type: str = "onboarding",
+    control: str = "control",
+) -> DataFrame:
+    """Feature usage and funnel conversion per experiment variant, compared with the control.
+
+    ``assignments`` holds (user_id, variant), one row per user.  Per variant:
+    assigned users, mean and sample deviation of events per user, mean
+    distinct features per user (users without usage count as 0), and the
+    share of users who reached the last step of ``funnel_type``.  Each
+    variant is compared with ``control``: the difference in mean events
+    with Welch's t statistic, and the difference in conversion with a
+    pooled two-proportion z-score.  The per-user work is grouped before the
+    join; the comparison runs over one row per variant.
+    """
+    usage = staged.groupBy("user_id").agg(
+        F.sum("event_count").cast("double").alias("events"),
+        F.countDistinct("feature").cast("double").alias("features"),
+    )
+    last_step = funnel_steps.where(F.col("funnel_type") == funnel_type).agg(F.max("step_order").alias("last"))
+    reached = (
+        funnel_steps.where(F.col("funnel_type") == funnel_type)
+        .groupBy("user_id")
+        .agg(F.max("step_order").alias("furthest"))
+    )
+    per_user = (
+        assignments.select("user_id", "variant")
+        .join(usage, "user_id", "left")
+        .join(reached, "user_id", "left")
+        .select(
+            "variant",
+            F.coalesce("events", F.lit(0.0)).alias("events"),
+            F.coalesce("features", F.lit(0.0)).alias("features"),
+            F.col("furthest"),
+        )
+    )
+    # The funnel's last step is one number; it is fetched once and used as a literal.
+    last = last_step.first()["last"]
+    per_user = per_user.withColumn(
+        "converted", F.coalesce(F.col("furthest") == F.lit(last), F.lit(False)).cast("int")
+    ).drop("furthest")
+    variants = per_user.groupBy("variant").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg("events").alias("mean_events"),
+        F.stddev_samp("events").alias("std_events"),
+        F.avg("features").alias("mean_features"),
+        F.sum("converted").cast("long").alias("converted_users"),
+    ).withColumn("conversion_rate", F.col("converted_users") / F.col("users"))
+    # One row per variant: the control's figures are spread over the rows by a small window.
+    everything = Window.partitionBy()
+    is_control = F.col("variant") == F.lit(control)
+
+    def control_value(col):
+        return F.max(F.when(is_control, F.col(col))).over(everything)
+
+    c_users, c_mean, c_std, c_rate = (control_value(c) for c in ["users", "mean_events", "std_events", "conversion_rate"])
+    c_conv = control_value("converted_users")
+    se_mean = F.sqrt(F.col("std_events") ** 2 / F.col("users") + c_std**2 / c_users)
+    pooled = (F.col("converted_users") + c_conv) / (F.col("users") + c_users)
+    se_rate = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("users") + F.lit(1.0) / c_users))
+    return variants.select(
+        "variant",
+        "users",
+        "mean_events",
+        "std_events",
+        "mean_features",
+        "converted_users",
+        "conversion_rate",
+        (F.col("mean_events") - c_mean).alias("events_diff_vs_control"),
+        F.when(se_mean > 0, (F.col("mean_events") - c_mean) / se_mean).alias("events_t"),
+        (F.col("conversion_rate") - c_rate).alias("conversion_diff_vs_control"),
+        F.when(se_rate > 0, (F.col("conversion_rate") - c_rate) / se_rate).alias("conversion_z"),
+    )
