@@ -11,7 +11,7 @@ WITH u AS (
 per_user AS (SELECT user_id, count(*) AS n FROM registrations GROUP BY user_id),
 r AS (
     SELECT (SELECT count(*) FROM registrations) AS total,
-           (SELECT coalesce(sum(n), 0) FROM per_user WHERE user_id IS NOT NULL AND n > 1) AS dup,
+           (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM per_user WHERE user_id IS NOT NULL AND n > 1) AS dup,
            (SELECT count(*) FROM registrations WHERE subscription_tier IS NOT NULL
                 AND subscription_tier NOT IN ('Premium', 'Free', 'Trial', 'Enterprise')) AS bad
 ),
