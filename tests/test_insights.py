@@ -62,6 +62,15 @@ def test_mart_loading_prefers_stored_then_derives(spark, sf0001):
     assert {k: n for k, (_, n) in stored.items()} == {k: n for k, (_, n) in derived.items()}
     tables, source = marts.load_marts(spark, [("/nonexistent", "csv")], usage, None)
     assert source == "derived" and tables["int_funnel_conversions"].count() == 0
+    import tempfile
+
+    from usagelens.plans.jobs import build_marts
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    build_marts(usage, steps, folder)
+    tables, source = marts.load_marts(spark, [(folder, "parquet")], usage, None)
+    assert source.startswith("parquet") and tables["int_funnel_conversions"].count() > 0
+    tables["mart_top_features"].collect()
 
 
 def test_experiment_comparison_against_hand_computation(spark):

@@ -17,6 +17,11 @@ from usagelens.sources import read_csv_table
 REQUIRED = ["mart_top_features", "mart_dashboard_overview", "int_user_sessions", "int_feature_popularity", "stg_usage"]
 OPTIONAL = ["int_funnel_conversions"]
 
+FUNNEL_CONVERSIONS = (
+    "funnel_type string, funnel_step string, step_order int, users_at_step long, "
+    "users_at_previous_step long, step_conversion_rate double"
+)
+
 
 def derive_marts(usage: DataFrame, funnel_steps: DataFrame | None, processed_at=PROCESSED_AT) -> dict:
     """The mart set computed from base tables, lazily."""
@@ -39,12 +44,11 @@ def derive_marts(usage: DataFrame, funnel_steps: DataFrame | None, processed_at=
 def _try_read(spark: SparkSession, folder: str, name: str, fmt: str, schema):
     path = f"{folder.rstrip('/')}/{name}"
     try:
+        # A missing Parquet path fails when the read is defined; the CSV reader
+        # has already scanned the files for their headers.
         if fmt == "csv":
-            df = read_csv_table(spark, path, schema)
-        else:
-            df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
+            return read_csv_table(spark, path, schema)
+        return spark.read.schema(schema).parquet(path)
     except Exception:
         return None
 
@@ -61,16 +65,13 @@ def load_marts(spark: SparkSession, folders: list[tuple[str, str]], usage: DataF
     for folder, fmt in folders:
         found = {name: _try_read(spark, folder, name, fmt, derived[name].schema) for name in REQUIRED}
         if all(df is not None for df in found.values()):
+            empty = spark.createDataFrame([], FUNNEL_CONVERSIONS)
             for name in OPTIONAL:
-                schema = derived[name].schema if name in derived else None
-                df = _try_read(spark, folder, name, fmt, schema) if schema is not None else None
-                found[name] = df if df is not None else spark.createDataFrame([], schema)
+                df = _try_read(spark, folder, name, fmt, empty.schema)
+                found[name] = df if df is not None else empty
             return found, f"{fmt}:{folder}"
     if "int_funnel_conversions" not in derived:
-        derived["int_funnel_conversions"] = spark.createDataFrame(
-            [], "funnel_type string, funnel_step string, step_order int, users_at_step long, "
-            "users_at_previous_step long, step_conversion_rate double"
-        )
+        derived["int_funnel_conversions"] = spark.createDataFrame([], FUNNEL_CONVERSIONS)
     return derived, "derived"
 
 
