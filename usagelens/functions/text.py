@@ -13,14 +13,12 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
 
 
 def extract_feature(payload: Column) -> Column:
-    """Feature named in a JSON text payload by the project's pattern rule.
+    """Feature named in a JSON text payload by the pattern rule.
 
-    No occurrence of the literal gives ''; a NULL payload gives NULL.  A
-    space after the colon is not the literal, a nested key is, and a
-    truncated object still matches.  The value is returned as written.
-
-    The value ends at the first quote after the literal; when no quote
-    follows, there is no match.
+    The value runs from the first literal '"feature":"' to the next quote and
+    is returned as written.  No occurrence of the literal (or no closing
+    quote) gives ''; a NULL payload gives NULL.  A space after the colon is
+    not the literal, a nested key is, and a truncated object still matches.
     """
     return F.regexp_extract(payload, FEATURE_PATTERN, 1)
 
