@@ -84,3 +84,21 @@ def test_usage_metrics_messages_round_trip(spark, sf0001):
     one = json.loads(msgs[0].msg_value)
     assert set(one) == {"user_id", "feature", "window_start", "window_end", "event_count"}
     assert one["window_start"].endswith("Z") and msgs[0].msg_key == one["user_id"]
+
+
+def test_messages_escape_text_and_keep_unicode(spark):
+    import datetime as dt
+    import json
+
+    from usagelens.streaming.jobs import publish_metrics
+
+    # Made-up feature names with quotes, a backslash, a tab and non-ASCII letters.
+    names = ['say "hi"', "back\\slash", "tab\there", "café_ünï", None]
+    rows = [(dt.datetime(2024, 1, 1, 0, 1), dt.datetime(2024, 1, 1, 0, 6), n, 3) for n in names]
+    windows = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, feature string, event_count long")
+    msgs = publish_metrics(windows).collect()
+    decoded = [json.loads(m.msg_value) for m in msgs]
+    assert sorted((d["feature"] for d in decoded), key=repr) == sorted(names, key=repr)
+    assert all(d["window_start"] == "2024-01-01T00:01:00Z" and d["event_count"] == 3 for d in decoded)
+    assert any("café_ünï" in m.msg_value for m in msgs)
+    assert [m.msg_key for m in msgs if m.msg_key is None] == [None]
