@@ -94,16 +94,15 @@ def _all_text(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def _typed(text_col: str, field: T.StructField, timestamp_format: str):
-    c = F.col(text_col)
+def _typed(text: "F.Column", field: T.StructField, timestamp_format: str):
     if isinstance(field.dataType, T.TimestampType):
         return F.coalesce(
-            F.try_to_timestamp(c, F.lit(timestamp_format)),
-            F.try_to_timestamp(c, F.lit(ISO_MICROS)),
+            F.try_to_timestamp(text, F.lit(timestamp_format)),
+            F.try_to_timestamp(text, F.lit(ISO_MICROS)),
         ).alias(field.name)
     if isinstance(field.dataType, T.StringType):
-        return c.alias(field.name)
-    return F.expr(f"try_cast(`{text_col}` as {field.dataType.simpleString()})").alias(field.name)
+        return text.alias(field.name)
+    return text.try_cast(field.dataType).alias(field.name)
 
 
 def read_csv_table(
@@ -114,42 +113,36 @@ def read_csv_table(
 ) -> DataFrame:
     """Read header CSV files, matching columns by header name, never by position.
 
-    Files in one folder may list the columns in different orders.  A first
-    pass reads every row as text and finds each file's header line (a row
-    made of exactly the declared names); files are then grouped by header
-    layout and each group is read with Spark's CSV reader under its own
-    column order.  Text is kept as written, spaces and tabs included; values
-    that do not fit their type become NULL.
+    Files in one folder may list the columns in different orders.  Every row
+    is read once as positional text; a file's header is its row made of
+    exactly the declared names.  Data rows are joined to their file's header
+    (one row per file) and each declared column takes the cell whose header
+    carries its name.  Text is kept as written, spaces and tabs included;
+    values that do not fit their type become NULL.
     """
     names = [f.name for f in schema.fields]
-    width = len(names)
-    positional = [f"c{i}" for i in range(width)]
+    positional = [f"c{i}" for i in range(len(names))]
     raw = (
         _csv_reader(spark, _all_text(positional), header=False)
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("file_path"))
     )
-    is_header = F.array_sort(F.array(*[F.col(c) for c in positional])) == F.array_sort(
-        F.array(*[F.lit(n) for n in names])
+    is_header = F.coalesce(
+        F.array_sort(F.array(*[F.col(c) for c in positional]))
+        == F.array_sort(F.array(*[F.lit(n) for n in names])),
+        F.lit(False),
     )
-    # One header row per file: the layout table is as long as the file list.
-    layouts = (
+    headers = (
         raw.where(is_header)
-        .groupBy(*positional)
-        .agg(F.collect_set("file_path").alias("files"))
-        .collect()
+        .select("file_path", *[F.col(c).alias(f"h{i}") for i, c in enumerate(positional)])
+        .dropDuplicates(["file_path"])
     )
-    parts = []
-    for layout in layouts:
-        order = [layout[c] for c in positional]
-        part = _csv_reader(spark, _all_text(order), header=True).csv(list(layout["files"]))
-        parts.append(part.select(*[_typed(f.name, f, timestamp_format) for f in schema.fields]))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = raw.where(~is_header).join(headers, "file_path")
+    cells = {
+        name: F.coalesce(*[F.when(F.col(f"h{i}") == F.lit(name), F.col(c)) for i, c in enumerate(positional)])
+        for name in names
+    }
+    return rows.select(*[_typed(cells[f.name], f, timestamp_format) for f in schema.fields])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
