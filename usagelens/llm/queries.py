@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import decontamination, near_duplicates, repeated_passages
+from usagelens.llm import decontamination, near_duplicates, personal_data, repeated_passages
 from usagelens.session import configure
 
 
@@ -43,3 +43,22 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each common kind."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    def number(kind: str):
+        return F.size(F.filter("personal_data", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("personal_data", lambda x: x.kind.isin("email", "ip", "card", "phone"))
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
