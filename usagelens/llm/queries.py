@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import decontamination, near_duplicates, personal_data, repeated_passages
+from usagelens.llm import decontamination, language_id, near_duplicates, personal_data, quality_network, repeated_passages
 from usagelens.session import configure
 
 
@@ -62,3 +62,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    test = language_id.held_out(F.col("doc_id"))
+    models = language_id.train(docs.where(~test))
+    found = language_id.identify(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", test.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a network trained on labels outside the held-out fifth."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    test = language_id.held_out(F.col("doc_id"))
+    network = quality_network.train(docs, _table(spark, data_dir, "labels").where(~test))
+    scored = quality_network.score_quality(docs, network, into="score")
+    return scored.select("doc_id", test.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
