@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import decontamination, language_id, near_duplicates, personal_data, quality_network, repeated_passages
+from usagelens.llm import bit_sliced_search, decontamination, language_id, near_duplicates, personal_data, quality_network, repeated_passages
+from usagelens.llm.storage import stored
 from usagelens.session import configure
 
 
@@ -80,3 +81,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     network = quality_network.train(docs, _table(spark, data_dir, "labels").where(~test))
     scored = quality_network.score_quality(docs, network, into="score")
     return scored.select("doc_id", test.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest integer inner product for every 20th vector."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", bit_sliced_search.quantise(F.col("embedding")).alias("vector"))
+    index = stored(bit_sliced_search.build_index(vectors, "vec_id", "vector"), "index")
+    return bit_sliced_search.top_k(index, vectors.where("vec_id % 20 = 0"), "vec_id", "vector", k=20)
