@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import bit_sliced_search, decontamination, language_id, near_duplicates, personal_data, quality_network, repeated_passages
+from usagelens.llm import bit_sliced_search, decontamination, language_id, near_duplicates, personal_data, piece_codec, quality_network, repeated_passages, url_templates, warc_archive
 from usagelens.llm.storage import stored
-from usagelens.session import configure
+from usagelens.session import configure, work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +90,53 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", bit_sliced_search.quantise(F.col("embedding")).alias("vector"))
     index = stored(bit_sliced_search.build_index(vectors, "vec_id", "vector"), "index")
     return bit_sliced_search.top_k(index, vectors.where("vec_id % 20 = 0"), "vec_id", "vector", k=20)
+
+
+def piece_model(path: str | None = None) -> piece_codec.PieceModel:
+    """The model in ``path``, by default the 32k BPE model in the folder TOKENIZER_DIR names."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        return piece_codec.PieceModel(file.read())
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and whether decoding them gives its text again."""
+    model = piece_model(model_path)
+    encoded = piece_codec.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    decoded = piece_codec.decode(encoded, model)
+    return decoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"),
+        "piece_ids",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """All pages written to WARC files, repeated payloads as revisits, and read back from them."""
+    pages = _table(spark, data_dir, "pages")
+    path = archive_dir or work_dir(spark, "warc")
+    warc_archive.write_archive(pages, path)
+    return warc_archive.read_archive(spark, path).select(
+        F.col("record").alias("page_id"),
+        "payload_bytes",
+        F.when(F.col("record_type") == "response", F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+#: Rules that hold whatever a page's template says.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to fetch: by the longest rule that fits, else by their host's path templates."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_templates.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
