@@ -237,6 +237,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if most == 1:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
         pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        if groups is not None and pairs.isEmpty():
+            continue
         if sets is None:
             used = members.select("id").distinct()
             sets = stored(set_table(texts.join(used, "id", "left_semi"), words), "sets")
@@ -248,9 +250,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .where(100 * met >= percent * (F.size("sa") + F.size("sb") - met))
             .select("a", "b")
         )
-        if groups is not None:
-            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = components(links)
+        if groups is None:
+            groups = components(links)
+            continue
+        # Later links only join groups, so groups stand for their members.
+        for side in "ab":
+            own = groups.select(F.col("node").alias(side), F.col("component").alias("own"))
+            links = links.join(own, side, "left").withColumn(side, F.coalesce("own", side)).drop("own")
+        joined = components(links)
+        moved = groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("own")), "component", "left")
+        groups = stored(moved.select("node", F.coalesce("own", "component").alias("component")).unionByName(joined), "groups")
 
     found = signed.join(classes.select("n", "f1", "f2", F.col("id").alias("class_id")), ["n", "f1", "f2"], "left")
     found = found.join(groups, found.class_id == groups.node, "left")
