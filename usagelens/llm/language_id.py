@@ -121,7 +121,7 @@ class Models:
                 runs, n = np.unique(runs & np.uint64((1 << 16 * k) - 1), return_counts=True)
                 orders.append(_Counts(runs, n))
             levels.append(orders[::-1])
-        self.floor = np.log([1 / (len(x[0].runs) + 1) for x in levels]).astype(np.float32) if levels else np.empty(0, np.float32)
+        self.floor = np.log([x[0].rest[0] / (len(x[0].runs) + 1) for x in levels]).astype(np.float32) if levels else np.empty(0, np.float32)
         self.tables = []
         for k in range(ORDER):
             every = np.unique(np.concatenate([x[k].runs for x in levels])) if levels else np.empty(0, np.uint64)
