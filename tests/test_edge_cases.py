@@ -66,7 +66,7 @@ def test_span_and_matrix(staged):
 
 
 def test_weekly_totals_start_on_monday(staged):
-    weeks = {r.period_start: r.event_count for r in feat.events_over_time(staged, "week").collect()}
+    weeks = {r.period_start: r.event_count for r in ops.events_over_time(staged, "week").collect()}
     assert weeks == {T(2024, 1, 1): 3, T(2024, 1, 8): 5, T(2024, 1, 29): 1000}
 
 
@@ -236,11 +236,15 @@ def test_sessions_bucket_width_does_not_change_result(spark, sf0001):
     assert len(fine) > 0
 
 
-def test_distributed_positions_match_single_task(spark, sf001):
+def test_distributed_positions_match_a_sorted_list(spark, sf001):
     from usagelens.plans.common import staged
 
     spans = sp.user_activity_span(staged(spark, sf001))
     counts = spans.groupBy(F.col("session_duration_hours").alias("v")).agg(F.count(F.lit(1)).alias("c"))
     wide = sorted((r.v, r.c, r.first_pos, r.upto, r.n) for r in sp.sorted_positions(counts).collect())
-    narrow = sorted((r.v, r.c, r.first_pos, r.upto, r.n) for r in sp._positions_in_one_task(counts).collect())
-    assert wide == narrow and wide[-1][3] == wide[-1][4]
+    expected, at = [], 0
+    total = sum(r.c for r in counts.collect())
+    for r in sorted(counts.collect(), key=lambda r: r.v):
+        expected.append((r.v, r.c, at, at + r.c, total))
+        at += r.c
+    assert wide == expected and wide[-1][3] == wide[-1][4]

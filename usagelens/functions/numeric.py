@@ -15,9 +15,10 @@ def half_up_ratio(numerator: Column, denominator: Column, places: int = 2, scale
     suffering from binary floating point.  A zero or NULL denominator gives NULL.
     """
     factor = scale * 10**places
-    n = numerator.cast("long")
-    d = denominator.cast("long")
-    top = F.lit(2 * factor) * n + d
-    bottom = F.lit(2) * d
-    whole = ((top - F.pmod(top, bottom)) / bottom).cast("long")
+    # Decimals keep the products exact for counts of any size.
+    n = numerator.cast("decimal(38,0)")
+    d = denominator.cast("decimal(38,0)")
+    top = (F.lit(2 * factor) * n + d).cast("decimal(38,0)")
+    bottom = (F.lit(2) * d).cast("decimal(38,0)")
+    whole = F.call_function("div", top, F.when(d > 0, bottom))
     return F.when(d > 0, whole / F.lit(float(10**places)))

@@ -1,8 +1,7 @@
 """Feature-level aggregates, rankings and heatmaps.
 
-Per-feature results hold one row per distinct feature, so a window over the
-whole result (rank, share of total) runs on a table whose size is the feature
-vocabulary, not the event volume.  Per-user and per-event work is always
+Features are ranked within range partitions, so a vocabulary of any size fits.
+Per-user and per-event work is always
 grouped first with partial (map-side) aggregation.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import half_up_ratio, utc_date
-from usagelens.operators.usage import events_over_time
+from usagelens.session import checkpoint_root
 
 
 def feature_popularity(staged: DataFrame) -> DataFrame:
@@ -34,17 +33,21 @@ def ranked_features(popularity: DataFrame) -> DataFrame:
     rank is a row number by total_events descending, ties by feature; the
     share is rounded half up to 2 places from the exact ratio.
     """
-    whole = Window.partitionBy()
-    order = Window.orderBy(F.col("total_events").desc(), F.col("feature").asc())
-    return popularity.select(
+    order = [F.col("total_events").desc(), F.col("feature").asc()]
+    checkpoint_root(popularity.sparkSession)
+    # Range partitions hold the features in order; a partition's ranks follow on from those before it.
+    placed = popularity.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum("total_events").alias("events")).orderBy("part").collect()
+    before = [sum(r.n for r in sizes[:k]) for k in range(len(sizes))]
+    offset = F.element_at(F.create_map(*[F.lit(x) for r, n in zip(sizes, before) for x in (r.part, n)]), F.col("part")) if sizes else F.lit(0)
+    total = F.lit(sum(r.events or 0 for r in sizes)).cast("decimal(38,0)")
+    return placed.select(
         "feature",
         "total_events",
         "unique_users",
         "events_per_user",
-        F.row_number().over(order).cast("int").alias("rank"),
-        half_up_ratio(
-            F.col("total_events"), F.sum("total_events").over(whole), places=2, scale=100
-        ).alias("percentage_of_total"),
+        (F.row_number().over(Window.partitionBy("part").orderBy(*order)) + offset).cast("int").alias("rank"),
+        half_up_ratio(F.col("total_events"), total, places=2, scale=100).alias("percentage_of_total"),
     )
 
 
@@ -140,7 +143,6 @@ def usage_by_category(staged: DataFrame, categories: DataFrame, default: str = "
 
 
 __all__ = [
-    "events_over_time",
     "feature_hour_heatmap",
     "feature_popularity",
     "feature_reach",

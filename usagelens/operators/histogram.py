@@ -27,13 +27,14 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 20, count_nam
         return spark.createDataFrame([], schema)
     n_bins = 1 if lo == hi else bins
     width = (hi - lo) / n_bins
-    raw = F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1 if n_bins > 1 else F.lit(1)
-    binned = present.select(F.least(F.greatest(raw, F.lit(1)), F.lit(n_bins)).cast("int").alias("bin"))
+    # Values are compared with the very edges that are returned, so rounding cannot part them.
+    starts = [lo + b * width for b in range(n_bins)]
+    reached = F.filter(F.array(*[F.lit(x) for x in starts]), lambda x: x <= F.col("v"))
+    binned = present.select(F.greatest(F.size(reached), F.lit(1)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))
-    edges = spark.range(1, n_bins + 1).select(
-        F.col("id").cast("int").alias("bin"),
-        (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("bin_start"),
-        F.when(F.col("id") == n_bins, F.lit(hi)).otherwise(F.lit(lo) + F.col("id") * F.lit(width)).alias("bin_end"),
+    edges = spark.createDataFrame(
+        [(b + 1, start, end) for b, (start, end) in enumerate(zip(starts, [*starts[1:], hi], strict=True))],
+        "bin int, bin_start double, bin_end double",
     )
     return edges.join(counts, "bin", "left").select(
         "bin",

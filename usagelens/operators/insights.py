@@ -20,22 +20,28 @@ def usage_anomalies(staged: DataFrame, z_threshold: float = 3.0, min_hours: int
     Two scopes:
 
     * ``user``: a user's hourly total against the mean and sample deviation of
-      that user's active hours (users with at least ``min_hours`` active
-      hours).  The per-user window holds one row per active hour of the user,
-      so its size is bounded by the calendar, not by the event volume.
+      that user's active hours.  Users with fewer than ``min_hours`` of them
+      are compared with the hours of all users.  The per-user window holds one
+      row per active hour of the user, so its size is bounded by the calendar,
+      not by the event volume.
     * ``overall``: the hourly total over all users against all hours.
 
-    A row is flagged when its z-score exceeds ``z_threshold``.
+    A row is flagged when its z-score lies more than ``z_threshold`` from
+    zero: spikes and drops both depart from the normal level.
     """
     hourly = staged.groupBy("user_id", F.date_trunc("hour", F.col("window_start")).alias("window_start")).agg(
         F.sum("event_count").cast("long").alias("event_count")
     )
+    pooled = hourly.agg(F.avg("event_count"), F.stddev_samp("event_count")).first()
     per_user = Window.partitionBy("user_id")
+    own = F.col("hours") >= min_hours
     users = (
         hourly.withColumn("baseline_mean", F.avg("event_count").over(per_user))
         .withColumn("baseline_std", F.stddev_samp("event_count").over(per_user))
         .withColumn("hours", F.count(F.lit(1)).over(per_user))
-        .where((F.col("hours") >= min_hours) & (F.col("baseline_std") > 0))
+        .withColumn("baseline_mean", F.when(own, F.col("baseline_mean")).otherwise(F.lit(pooled[0])))
+        .withColumn("baseline_std", F.when(own, F.col("baseline_std")).otherwise(F.lit(pooled[1])))
+        .where(F.col("baseline_std") > 0)
         .select(F.lit("user").alias("scope"), "user_id", "window_start", "event_count", "baseline_mean", "baseline_std")
     )
     totals = hourly.groupBy("window_start").agg(F.sum("event_count").cast("long").alias("event_count"))
@@ -57,7 +63,7 @@ def usage_anomalies(staged: DataFrame, z_threshold: float = 3.0, min_hours: int
     scored = users.unionByName(overall).withColumn(
         "z_score", (F.col("event_count") - F.col("baseline_mean")) / F.col("baseline_std")
     )
-    return scored.where(F.col("z_score") > z_threshold).select(*ANOMALY_COLUMNS)
+    return scored.where(F.abs("z_score") > z_threshold).select(*ANOMALY_COLUMNS)
 
 
 # Churn score weights on standardised signals (a logistic score, higher = more likely to leave).

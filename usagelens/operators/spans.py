@@ -121,13 +121,13 @@ def sorted_positions(counts: DataFrame) -> DataFrame:
 
     Input: (v, c) with distinct v.  Output: (v, c, first_pos, upto, n): the
     value occupies positions [first_pos, upto) of the sorted list of n
-    values.  The values are range-partitioned once (both uses below read the
-    same exchange), each partition computes its running counts locally, and
+    values.  The values are range-partitioned once and checkpointed, so that
+    both uses below see the same partitions; each partition computes its running counts locally, and
     the offset of every partition comes from the per-partition totals -- one
     row per partition -- so no task ever holds more than its own range.
     """
     parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
-    ranged = counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id())
+    ranged = counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("pid").agg(F.sum("c").alias("pc"))
     offsets = totals.select(
         "pid",
@@ -152,27 +152,12 @@ def sorted_positions(counts: DataFrame) -> DataFrame:
 
 STAT_COLUMNS = ["n", "mean_v", "std_v", "min_v", "max_v", "mode_v", "q1_v", "median_v", "q3_v"]
 
-# Up to this many distinct values, one task orders them (checked before choosing).
-DISTINCT_VALUES_IN_ONE_TASK = 1_000_000
-
-
-def _positions_in_one_task(counts: DataFrame) -> DataFrame:
-    ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        counts.withColumn("upto", F.sum("c").over(ordered))
-        .withColumn("first_pos", F.col("upto") - F.col("c"))
-        .withColumn("n", F.sum("c").over(Window.partitionBy()))
-    )
-
-
 def distribution_stats(values: DataFrame, col: str) -> DataFrame:
     """One row: count, mean, median, mode, sample deviation, extremes and quartiles.
 
     The values are reduced once to (value, count) pairs, checkpointed to the
-    shared checkpoint folder; everything else reads those pairs.  Their
-    number decides how positions are found: up to a million distinct values
-    (whole hours for hourly spans) one task orders them, beyond that
-    ``sorted_positions`` spreads the work over range partitions.  Quantile p
+    shared checkpoint folder; everything else reads those pairs, and
+    ``sorted_positions`` orders them over range partitions.  Quantile p
     is linearly interpolated at position p*(n-1) of the sorted values.  The
     mode is the most frequent value, the smallest on a tie.  The sample
     deviation is taken around the exact mean in the final aggregate.
@@ -182,7 +167,6 @@ def distribution_stats(values: DataFrame, col: str) -> DataFrame:
     v = F.col(col).cast("double")
     counts = values.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c")).checkpoint()
     head = counts.agg(
-        F.count(F.lit(1)).alias("distinct"),
         F.sum("c").alias("n"),
         F.sum(F.col("v") * F.col("c")).alias("total"),
         F.min("v").alias("lo"),
@@ -193,10 +177,7 @@ def distribution_stats(values: DataFrame, col: str) -> DataFrame:
         schema = ", ".join(["n long"] + [f"{c} double" for c in STAT_COLUMNS[1:]])
         return spark.createDataFrame([(0,) + (None,) * 8], schema)
     mean = head["total"] / n
-    if head["distinct"] <= DISTINCT_VALUES_IN_ONE_TASK:
-        running = _positions_in_one_task(counts)
-    else:
-        running = sorted_positions(counts)
+    running = sorted_positions(counts)
 
     def value_at(pos):
         return F.max(F.when((F.col("first_pos") <= pos) & (pos < F.col("upto")), F.col("v")))

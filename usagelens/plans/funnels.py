@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,14 +69,24 @@ def filter_funnel_events(spark: SparkSession, data_dir: str, start=RANGE_START,
 def ordered_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Funnel progress derived from raw events, appended to a funnel table.
 
-    The table is partitioned by funnel_type and the UTC date of first_reached;
-    the job returns the rows it appended.
+    The table is partitioned by funnel_type and the UTC date of first_reached.
+    A further run on the same table appends only steps that are new or now
+    reached earlier; the job returns each user's steps once, as first reached.
     """
     reached = seq.ordered_funnel(table(spark, data_dir, "app_events"))
     out_dir = out_dir or work_dir(spark, "funnel_table")
+    key = ["funnel_type", "user_id", "step_order"]
+    try:
+        known = spark.read.parquet(out_dir).groupBy(*key).agg(F.min("first_reached").alias("known")).checkpoint()
+        reached = reached.join(known, key, "left").where("known is null or first_reached < known").drop("known")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
     dated = reached.withColumn("event_date", F.to_date("first_reached"))
     write_partitioned(dated, out_dir, ["funnel_type", "event_date"], mode="append")
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.parquet(out_dir).groupBy(*key).agg(
+        F.min_by("step_name", "first_reached").alias("step_name"), F.min("first_reached").alias("first_reached")
+    )
     return wall_clock(
         stored.select("funnel_type", "user_id", F.col("step_order").cast("int"), "step_name", "first_reached")
     )

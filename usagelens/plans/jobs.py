@@ -213,7 +213,7 @@ def incremental_hourly_refresh(
     events = table(spark, data_dir, "app_events")
     table_dir = table_dir or work_dir(spark, "hourly_refresh")
     initial = events.where(F.col("received_at") < F.lit(first_cutoff))
-    write_hours(initial, table_dir, mode="overwrite")
+    write_hours(initial, table_dir, mode="overwrite", dynamic=False)
     refresh_hours(events, table_dir, first_cutoff, second_cutoff)
     return read_hours(spark, table_dir)
 
@@ -222,11 +222,14 @@ def _hour_key(ts):
     return F.date_format(ts, "yyyy-MM-dd'T'HH")
 
 
-def write_hours(events: DataFrame, table_dir: str, mode: str) -> None:
-    """Hourly counts of events with a time, written partitioned by hour key."""
+def write_hours(events: DataFrame, table_dir: str, mode: str, dynamic: bool = True) -> None:
+    """Hourly counts of events with a time, written partitioned by hour key.
+
+    With ``dynamic``, overwriting replaces only the hours present in ``events``.
+    """
     hourly = ops.hourly_usage(events.where(F.col("timestamp").isNotNull()))
     keyed = hourly.withColumn("hour", _hour_key(F.col("window_start")))
-    write_partitioned(keyed, table_dir, ["hour"], mode=mode, dynamic=True)
+    write_partitioned(keyed, table_dir, ["hour"], mode=mode, dynamic=dynamic)
 
 
 def refresh_hours(events: DataFrame, table_dir: str, since, until) -> None:

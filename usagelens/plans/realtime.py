@@ -29,7 +29,10 @@ def late_event_split(spark: SparkSession, data_dir: str, limit_hours: float = 6.
     )
 
 
-def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature-popularity windows over all events, encoded as keyed JSON messages."""
+def publish_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feature-popularity windows over all events, written as keyed JSON messages and read back."""
     windows = jobs.feature_popularity_windows(table(spark, data_dir, "app_events"), delay=None)
-    return jobs.publish_metrics(windows)
+    out_dir = out_dir or work_dir(spark, "messages")
+    messages = jobs.publish_metrics(windows)
+    messages.write.mode("append").parquet(out_dir)
+    return spark.read.schema(messages.schema).parquet(out_dir)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators import features as feat
 from usagelens.operators import usage as ops
 from usagelens.plans.common import (
     PROCESSED_AT,
@@ -66,7 +65,7 @@ def user_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_over_time(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
     """Total staged events per day, week or month."""
-    return wall_clock(feat.events_over_time(staged(spark, data_dir), grain))
+    return wall_clock(ops.events_over_time(staged(spark, data_dir), grain))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:

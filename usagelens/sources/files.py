@@ -105,6 +105,15 @@ def _typed(text: "F.Column", field: T.StructField, timestamp_format: str):
     return text.try_cast(field.dataType).alias(field.name)
 
 
+def _csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every file below ``path``, as (file_path, header)."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block")
+    )
+    first = lines.where("block = 0").withColumn("line", F.monotonically_increasing_id())
+    return first.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
@@ -113,36 +122,31 @@ def read_csv_table(
 ) -> DataFrame:
     """Read header CSV files, matching columns by header name, never by position.
 
-    Files in one folder may list the columns in different orders.  Every row
-    is read once as positional text; a file's header is its row made of
-    exactly the declared names.  Data rows are joined to their file's header
-    (one row per file) and each declared column takes the cell whose header
-    carries its name.  Text is kept as written, spaces and tabs included;
-    values that do not fit their type become NULL.
+    Files in one folder may list the columns in different orders and in any
+    case.  Columns that are not declared are ignored, and declared ones that a
+    file lacks are NULL.  A file whose header names no declared column raises
+    ``ValueError``.  Data rows are joined to their file's header (one row per
+    file).  Text is kept as written, spaces and tabs included; values that do
+    not fit their type become NULL.
     """
     names = [f.name for f in schema.fields]
-    positional = [f"c{i}" for i in range(len(names))]
-    raw = (
-        _csv_reader(spark, _all_text(positional), header=False)
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("file_path"))
-    )
-    is_header = F.coalesce(
-        F.array_sort(F.array(*[F.col(c) for c in positional]))
-        == F.array_sort(F.array(*[F.lit(n) for n in names])),
-        F.lit(False),
-    )
-    headers = (
-        raw.where(is_header)
-        .select("file_path", *[F.col(c).alias(f"h{i}") for i, c in enumerate(positional)])
-        .dropDuplicates(["file_path"])
-    )
-    rows = raw.where(~is_header).join(headers, "file_path")
-    cells = {
-        name: F.coalesce(*[F.when(F.col(f"h{i}") == F.lit(name), F.col(c)) for i, c in enumerate(positional)])
-        for name in names
-    }
-    return rows.select(*[_typed(cells[f.name], f, timestamp_format) for f in schema.fields])
+    lines = _csv_headers(spark, path)
+    # Commas inside quoted names only make this bound larger than needed.
+    width = lines.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    positional = [f"c{i}" for i in range(width)]
+    cells = F.from_csv("header", F.lit(_all_text(positional).simpleString()[7:-1].replace(":", " ")), {"escape": '"'})
+    headers = lines.select("file_path", cells.alias("h"))
+    titles = [F.lower(F.trim(F.regexp_replace(F.col(f"h.{c}"), "^\ufeff", ""))) for c in positional]
+    place = {n: F.array_position(F.array(*[F.coalesce(t, F.lit("")) for t in titles]), n.lower()) for n in names}
+    headers = headers.select("file_path", "h", F.struct(*[p.alias(n) for n, p in place.items()]).alias("at"))
+    unknown = headers.where(F.greatest(*[F.col("at")[n] for n in names], F.lit(0)) == 0).select("file_path").first()
+    if unknown:
+        raise ValueError(f"the header of {unknown.file_path} names none of the columns {', '.join(names)}")
+    raw = _csv_reader(spark, _all_text(positional), header=False).csv(path)
+    raw = raw.select(F.struct(*positional).alias("cells"), F.array(*positional).alias("row"), F.col("_metadata.file_path").alias("file_path"))
+    rows = raw.join(headers, "file_path").where(~F.col("cells").eqNullSafe(F.col("h")))
+    found = {n: F.when(F.col("at")[n] > 0, F.get("row", (F.col("at")[n] - 1).cast("int"))) for n in names}
+    return rows.select(*[_typed(found[f.name], f, timestamp_format) for f in schema.fields])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
