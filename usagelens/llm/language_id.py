@@ -176,7 +176,7 @@ class Models:
         runs, owner, count = characters(raw, ends)
         total = np.zeros((len(ends) - 1, len(self.languages)))
         step = max(1, (1 << 20) // max(1, len(self.languages)))
-        for a in range(0, len(runs), step):
+        for a in range(0, len(runs) if self.languages else 0, step):
             who = owner[a : a + step]
             first = np.flatnonzero(np.append(True, who[1:] != who[:-1]))
             total[who[first]] -= np.add.reduceat(self.log_probs(runs[a : a + step]), first, axis=0)

@@ -8,6 +8,7 @@ writes to.  Reading follows the Content-Length headers, whatever the payload con
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -20,6 +21,8 @@ LEAST_BYTES = 1_000
 #: Records in a file, which bounds what a task that reads one has to hold.
 FILE_RECORDS = 4_000
 END = "\r\n\r\n"
+#: First bytes of a compressed file.
+GZIP = b"\x1f\x8b"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -41,7 +44,7 @@ def write_archive(
     date: str = "1970-01-01T00:00:00Z",
     least_bytes: int = LEAST_BYTES,
 ) -> None:
-    """Write a record for every row to new files in ``path``.
+    """Write a record for every row to new gzip files in ``path``.
 
     Payloads are text, stored as UTF-8; null is empty.  Rows with equal payloads of at least
     ``least_bytes`` bytes refer to the one with the largest id.  Rows without an id never serve as
@@ -77,7 +80,7 @@ def write_archive(
         F.lit(END),
     )
     record = F.concat(head, http, F.when(repeated, "").otherwise(F.col("payload")))
-    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
 def records(data: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -99,7 +102,7 @@ def records(data: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives in ``path``.
+    """The records of all archives in ``path``, compressed or not.
 
     Columns: record and refers_to (numbers of the record ids), url, record_type, payload_digest,
     payload_bytes (of the full payload, also for revisits) and payload (null for revisits).
@@ -113,7 +116,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for file in batch.column("content"):
                 rows, size = [], 0
-                for head, block in records(memoryview(file.as_buffer())):
+                data = memoryview(file.as_buffer())
+                if data[:2] == GZIP:
+                    data = memoryview(gzip.decompress(data))
+                for head, block in records(data):
                     cut = bytes(block[:4096]).find(END.encode())
                     length = re.search(rb"(?i)content-length: *(\d+)", block[:cut])
                     full = head["warc-type"] == "response"
