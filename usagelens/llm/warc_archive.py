@@ -117,7 +117,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             for file in batch.column("content"):
                 rows, size = [], 0
                 data = memoryview(file.as_buffer())
-                if data[:2] == GZIP:
+                if bytes(data[:2]) == GZIP:
                     data = memoryview(gzip.decompress(data))
                 for head, block in records(data):
                     cut = bytes(block[:4096]).find(END.encode())
