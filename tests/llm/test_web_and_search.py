@@ -82,7 +82,7 @@ def test_unigram_search_finds_the_best_path():
     def best(text: str) -> float:
         score = [0.0]
         for end in range(1, len(text) + 1):
-            score.append(max(score[s] + pieces[text[s:end]][1] for s in range(end) if text[s:end] in pieces))
+            score.append(max(score[s] + pieces[text[s:end]][1] for s in range(max(0, end - 3), end) if text[s:end] in pieces))
         return score[-1]
 
     names = {i: (p, s) for p, (i, s) in pieces.items()}
