@@ -33,8 +33,12 @@ SLOTS = 163
 BANDS, ROWS = 32, 5
 #: An estimate this far below the threshold is over four standard deviations away.
 MARGIN = 0.13
+#: Bins of the parity sketch, which bounds the difference of two sets from below.
+BINS = 1024
 #: Members of a bucket that are compared in one task at a time.
 BLOCK = 512
+#: Partners in other groups that a member proposes per pass; the last pass compares all of a block.
+PARTNERS = (1, 1, 1, BLOCK)
 
 
 def shingle_sets(raw: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,13 +95,25 @@ def signatures(values: np.ndarray, edges: np.ndarray, slots: int = SLOTS) -> np.
     return (table.reshape(n, slots) & np.uint64(255)).astype(np.uint8)
 
 
+def parities(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each set, one bit per bin: whether an odd number of its values falls into it.
+
+    Two sets differ in at least as many values as their sketches differ in bits.
+    """
+    n = len(edges) - 1
+    owner = np.repeat(np.arange(n), np.diff(edges))
+    place = owner * BINS + ((values >> np.uint64(20)) % np.uint64(BINS)).astype(np.int64)
+    odd = np.bincount(place, minlength=n * BINS).reshape(n, BINS) & 1
+    return np.packbits(odd.astype(bool), axis=1)
+
+
 def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
     return (total[edges[1:]] - total[edges[:-1]]).view(np.int64)
 
 
 def signature_table(docs: DataFrame, size: int) -> DataFrame:
-    """Per document (columns id, text): set size, a 128-bit fingerprint of the set, and the signature."""
+    """Per document (columns id, text): set size, a 128-bit fingerprint of the set, its signature and its parities."""
 
     def sign(batches):
         for batch in batches:
@@ -112,11 +128,12 @@ def signature_table(docs: DataFrame, size: int) -> DataFrame:
                         pa.array(_sums(mix(values), edges)),
                         pa.array(_sums(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)), edges)),
                         pa.array([x.tobytes() for x in sig], pa.binary()),
+                        pa.array([x.tobytes() for x in parities(values, edges)], pa.binary()),
                     ],
-                    names=["id", "n", "f1", "f2", "sig"],
+                    names=["id", "n", "f1", "f2", "sig", "parity"],
                 )
 
-    return docs.mapInArrow(sign, "id long, n long, f1 long, f2 long, sig binary")
+    return docs.mapInArrow(sign, "id long, n long, f1 long, f2 long, sig binary, parity binary")
 
 
 def set_table(docs: DataFrame, size: int) -> DataFrame:
@@ -136,17 +153,23 @@ def set_table(docs: DataFrame, size: int) -> DataFrame:
 def _best_pairs(threshold: float, most: int):
     """For every block of a bucket, pairs of different groups in order of estimated similarity.
 
-    Each member proposes its ``most`` most similar partners among other groups.
+    Each member proposes its ``most`` most similar partners among other groups.  Pairs whose
+    parities already differ in too many bins for the threshold are left out.
     """
 
     def block_pairs(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, group, sig, n = rows
+        ids, group, sig, parity, n = rows
         alike = np.empty((len(ids), len(ids)), np.float32)
         for k in range(len(ids)):
             alike[k] = np.count_nonzero(sig == sig[k], axis=1)
         alike /= sig.shape[1]
         fits = np.minimum(n[:, None], n) >= threshold * np.maximum(n[:, None], n) - 1e-9
         alike[~fits | (group[:, None] == group) | (alike < threshold - MARGIN)] = 0
+        # Sets a and b reach the threshold t only if they differ in at most (|a| + |b|) (1 - t) / (1 + t) values.
+        for k in np.flatnonzero(alike.any(axis=1)):
+            near = np.flatnonzero(alike[k])
+            apart = np.bitwise_count(parity[near] ^ parity[k]).sum(axis=1)
+            alike[k, near[apart > (n[near] + n[k]) * (1 - threshold) / (1 + threshold) + 1e-6]] = 0
         if most < len(ids):
             cut = np.partition(alike, -most, axis=1)[:, -most][:, None]
             alike[(alike < cut)] = 0
@@ -161,10 +184,11 @@ def _best_pairs(threshold: float, most: int):
             cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
             ids, group, n = (batch.column(c).to_numpy() for c in ("id", "component", "n"))
             sig = np.frombuffer(b"".join(batch.column("sig").to_pylist()), np.uint8).reshape(len(ids), -1)
+            parity = np.frombuffer(b"".join(batch.column("parity").to_pylist()), np.uint64).reshape(len(ids), -1)
             out = []
             for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
                 if b - a > 1 and (group[a:b] != group[a]).any():
-                    out.append(block_pairs((ids[a:b], group[a:b], sig[a:b], n[a:b])))
+                    out.append(block_pairs((ids[a:b], group[a:b], sig[a:b], parity[a:b], n[a:b])))
             if out:
                 a, b, alike = (np.concatenate(x) for x in zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(alike)], names=["a", "b", "alike"])
@@ -198,7 +222,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     signed = stored(signature_table(texts, words), "signatures")
-    classes = signed.where("n > 0 and id is not null").groupBy("n", "f1", "f2").agg(F.min_by("sig", "id").alias("sig"), F.min("id").alias("id"))
+    # Equal sets have equal signatures and parities.
+    classes = (
+        signed.where("n > 0 and id is not null")
+        .groupBy("n", "f1", "f2")
+        .agg(F.first("sig").alias("sig"), F.first("parity").alias("parity"), F.min("id").alias("id"))
+    )
     classes = stored(classes, "classes")
 
     bands = classes.select(
@@ -213,10 +242,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ).alias("bucket"),
     )
     shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(bands.join(shared, "bucket").join(classes.select("id", "n", "sig"), "id"), "buckets")
+    members = stored(bands.join(shared, "bucket").join(classes.select("id", "n", "sig", "parity"), "id"), "buckets")
 
     groups, sets = None, None
-    for turn, most in enumerate((1, 16, BLOCK)):
+    for turn, most in enumerate(PARTNERS):
         if groups is None:
             rows = members.withColumn("component", F.col("id"))
         else:
@@ -232,7 +261,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             rows = rows.join(main, "bucket", "left").withColumn(
                 "block", F.explode(F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("block")))
             )
-        rows = rows.select("bucket", "block", "id", "component", "n", "sig").repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+        rows = rows.select("bucket", "block", "id", "component", "n", "sig", "parity").repartition("bucket", "block").sortWithinPartitions("bucket", "block")
         pairs = rows.mapInArrow(_best_pairs(percent / 100, most), "a long, b long, alike float")
         if most == 1:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
