@@ -30,6 +30,7 @@ from usagelens.sources import (
     write_partitioned,
 )
 from usagelens.sources.tables import table_path
+from usagelens.streaming.jobs import split_late_events
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -248,6 +249,43 @@ def refresh_hours(events: DataFrame, table_dir: str, since, until) -> None:
     write_hours(rows, table_dir, mode="overwrite")
 
 
+def repair_hours(on_time: DataFrame, late: DataFrame, table_dir: str) -> None:
+    """Recount the hours of late rows from on-time and late rows together.
+
+    Only these hour partitions are replaced, and repeating the repair gives the same table.
+    """
+    touched = late.where("timestamp is not null").select(_hour_key(F.col("timestamp")).alias("hour")).distinct()
+    known = on_time.unionByName(late).withColumn("hour", _hour_key(F.col("timestamp")))
+    write_hours(known.join(touched, "hour", "left_semi").drop("hour"), table_dir, mode="overwrite")
+
+
+def late_event_repair(spark: SparkSession, data_dir: str, limit_hours: float = 6.0, table_dir: str | None = None) -> DataFrame:
+    """Hourly usage built from on-time events, then corrected by those that arrived too late.
+
+    Late rows are stored apart.  Returns each repaired hour with its events before and after.
+    """
+    table_dir = table_dir or work_dir(spark, "hourly_repair")
+    sinks = work_dir(spark, "late_rows")
+    events = table(spark, data_dir, "app_events").where("timestamp is not null")
+    split_late_events(events, limit_hours).write.partitionBy("is_late").parquet(sinks)
+    stored = spark.read.parquet(sinks)
+    on_time, late = (stored.where(F.col("is_late") == flag).drop("is_late") for flag in (False, True))
+
+    def totals(name: str) -> DataFrame:
+        return read_hours(spark, table_dir).groupBy("window_start").agg(F.sum("event_count").alias(name))
+
+    write_hours(on_time, table_dir, mode="overwrite", dynamic=False)
+    # The counts must be kept before the repair replaces their files.
+    before = totals("events_before").checkpoint()
+    repair_hours(on_time, late, table_dir)
+    hours = wall_clock(late.groupBy(F.date_trunc("hour", "timestamp").alias("window_start")).agg(F.count("*").alias("late_events")))
+    return (
+        hours.join(before, "window_start", "left")
+        .join(totals("events_after"), "window_start", "left")
+        .select("window_start", F.coalesce("events_before", F.lit(0).cast("long")).alias("events_before"), "late_events", "events_after")
+    )
+
+
 def read_hours(spark: SparkSession, table_dir: str) -> DataFrame:
     schema = T.StructType([*HOURLY_SCHEMA.fields, T.StructField("hour", T.StringType())])
     stored = spark.read.schema(schema).parquet(table_dir)
