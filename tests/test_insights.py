@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from usagelens.operators import insights as ins
+from usagelens.operators.usage import stage_usage
 from usagelens.operators.users import profile_snapshots
 from usagelens.plans import marts
 from usagelens.sources import read_table
@@ -18,16 +21,40 @@ def test_planted_spike_is_flagged(spark):
     assert {(r.scope, r.window_start) for r in flagged} == {("user", T(2024, 1, 3, 5)), ("overall", T(2024, 1, 3, 5))}
 
 
-def test_idle_user_is_riskier_than_active_one(spark):
-    usage = spark.createDataFrame(
-        [(T(2024, 3, 30), "active", "f", 5), (T(2024, 3, 20), "active", "f", 5), (T(2024, 1, 5), "idle", "f", 5)], USAGE
-    )
-    profiles = spark.createDataFrame([("active", "Free"), ("idle", "Free"), ("never", "Trial")], "user_id string, user_segment string")
-    steps = spark.createDataFrame([("onboarding", "active", 7)], "funnel_type string, user_id string, step_order int")
-    got = {r.user_id: r for r in ins.churn_scores(usage, profiles, steps, dt.date(2024, 4, 1)).collect()}
-    assert got["active"].churn_score < got["idle"].churn_score <= got["never"].churn_score
-    assert got["active"].risk == "low" and got["never"].risk == "high"
-    assert all(0.0 < r.churn_score < 1.0 for r in got.values())
+def test_risk_rises_with_the_share_of_users_who_leave(spark, sf001):
+    usage = stage_usage(read_table(spark, sf001, "usage_hourly"), T(2024, 4, 1))
+    profiles = read_table(spark, sf001, "registrations").select("user_id", F.lit("any").alias("user_segment")).distinct()
+    as_of = dt.date(2024, 3, 1)
+    scores = ins.churn_scores(usage, profiles, read_table(spark, sf001, "funnel_steps"), as_of)
+    later = usage.where("window_start >= '2024-03-01' and window_start < '2024-03-31'").select("user_id").distinct().withColumn("back", F.lit(1))
+    rows = scores.join(later, "user_id", "left").select("churn_score", F.col("back").isNull().cast("int").alias("left")).toPandas()
+    thirds = rows.sort_values("churn_score")["left"].to_numpy()
+    n = len(thirds) // 3
+    assert thirds[:n].mean() < thirds[n:-n].mean() < thirds[-n:].mean()
+
+
+def test_churn_scores_ignore_what_comes_later(spark):
+    usage = [(T(2024, 1, 1 + d), f"u{k}", "f", 1 + k) for k in range(6) for d in range(0, 30, k + 1)]
+    usage += [(T(2024, 2, 1 + d), f"u{k}", "f", 2) for k in range(3) for d in range(20)]
+    later = [(T(2024, 4, 2), f"u{k}", "f", 9) for k in range(6)] + [(T(2024, 4, 2), "new", "f", 9)]
+    steps = [("onboarding", "u1", 7, T(2024, 1, 2))]
+    profiles = spark.createDataFrame([("u1", "Free")], "user_id string, user_segment string")
+
+    def scores(usage, steps):
+        steps = spark.createDataFrame(steps, "funnel_type string, user_id string, step_order int, timestamp timestamp")
+        return {r.user_id: round(r.churn_score, 6) for r in ins.churn_scores(spark.createDataFrame(usage, USAGE), profiles, steps, dt.date(2024, 3, 20)).collect()}
+
+    before = scores(usage, steps)
+    assert set(before) == {f"u{k}" for k in range(6)}
+    assert scores(usage + later, [*steps, ("onboarding", "u2", 7, T(2024, 4, 2))]) == before
+
+
+def test_assignments_that_overlap_or_split_unevenly_show(spark):
+    rows = [("e", f"a{k}", "x") for k in range(3)] + [("e", "b", "y"), ("e", "b", "y"), ("e", "c", "x"), ("e", "c", "y"), ("e", "d", None), ("none", "d", None)]
+    assignments = spark.createDataFrame(rows, "experiment_id string, user_id string, variant string")
+    registered = spark.createDataFrame([("a0",), ("a1",), ("a2",), ("b",), ("b",), ("c",)], "user_id string")
+    got = {tuple(r) for r in ins.assignment_check(assignments, registered).collect()}
+    assert got == {("e", 2, 6, 1, 1, 1.0), ("none", 0, 1, 0, 1, None)}
 
 
 def test_profile_versions(spark):

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from usagelens.operators import journeys
+from usagelens.operators import journeys, sequences
 from usagelens.plans import jobs
 
 T, D = dt.datetime, dt.date
@@ -52,3 +52,43 @@ def test_repeated_repair_changes_nothing(spark, tmp_path):
         jobs.repair_hours(on_time, late, path)
         got = {tuple(r) for r in jobs.read_hours(spark, path).collect()}
         assert got == {(T(2024, 1, 1, 5), "u", "a", 2), (T(2024, 1, 1, 7), "u", "a", 1), (T(1970, 1, 1), "u", "b", 1)}
+
+
+def test_weeks_without_use_are_present(spark):
+    usage = spark.createDataFrame([(T(2024, 1, 7, 23), "u"), (T(2024, 1, 22), "u"), (T(2024, 1, 3), "v"), (T(2024, 1, 9), "w")], "window_start timestamp, user_id string")
+    got = {tuple(r) for r in journeys.weekly_retention(usage).collect()}
+    a, b = D(2024, 1, 1), D(2024, 1, 8)
+    assert got == {(a, 0, 2, 2, 100.0), (a, 1, 2, 0, 0.0), (a, 2, 2, 0, 0.0), (a, 3, 2, 1, 50.0), (b, 0, 1, 1, 100.0), (b, 1, 1, 0, 0.0), (b, 2, 1, 0, 0.0)}
+
+
+def test_adoption_speed_has_exact_medians(spark):
+    def row(user, event, minute, feature="a"):
+        return user, feature, event, T(2024, 1, 1) + dt.timedelta(minutes=minute)
+
+    rows = [row("p", "feature_use", 1), row("p", "feature_discovery", 5), row("p", "feature_use", 65)]  # 1 hour
+    rows += [row("q", "feature_discovery", 0), row("q", "feature_discovery", 9), row("q", "feature_use", 240)]  # 4 hours
+    rows += [row("r", "feature_discovery", 0), row("s", "feature_discovery", 0), row("s", "feature_use", 30)]
+    profiles = spark.createDataFrame([("p", "Free"), ("q", "Free"), ("r", "Free")], "user_id string, user_segment string")
+    got = {tuple(r) for r in journeys.adoption_speed(spark.createDataFrame(rows, "user_id string, feature string, event string, timestamp timestamp"), profiles).collect()}
+    assert got == {("a", "Free", 3, 2, 2.5), ("a", None, 1, 1, 0.5)}
+
+
+def test_cohorts_pass_through_every_step(spark):
+    reached = spark.createDataFrame([("f", "u", 1), ("f", "u", 2), ("f", "v", 1), ("f", "w", 1), ("f", "x", 1)], "funnel_type string, user_id string, step_order int")
+    joined = [("u", D(2023, 1, 5)), ("u", D(2023, 2, 5)), ("v", D(2023, 2, 1)), ("w", D(2023, 2, 28)), ("x", None)]
+    got = journeys.funnel_by_cohort(reached, spark.createDataFrame(joined, "user_id string, join_date date"), [("f", ["one", "two", "three", "four"], 1)])
+    month = D(2023, 2, 1)
+    assert [tuple(r)[2:] for r in got.orderBy("step_order").collect()] == [(1, "one", 3, None, 100.0), (2, "two", 1, 33.33, 100 / 3), (3, "three", 0, 0.0, 0.0), (4, "four", 0, None, 0.0)]
+    assert {(r.funnel_type, r.cohort_month) for r in got.collect()} == {("f", month)}
+
+
+def test_hourly_usage_knows_its_session(spark):
+    rows = [("u", "a", T(2024, 1, 1, 9, 50)), ("u", "b", T(2024, 1, 1, 10, 20)), ("u", "b", T(2024, 1, 1, 10, 21)), ("u", None, T(2024, 1, 1, 10, 51, 1)), ("u", "a", T(2024, 1, 1, 12)), ("u", "a", T(2024, 1, 1, 12)), ("u", "a", T(2024, 1, 1, 12, 1))]
+    events = spark.createDataFrame(rows, "user_id string, feature string, timestamp timestamp")
+    got = {tuple(r) for r in sequences.session_usage(events, spark.createDataFrame([("u", "Free")], "user_id string, user_segment string")).collect()}
+    assert got == {
+        (T(2024, 1, 1, 9), "u", "a", 1, "u_session_1", "Free"),
+        (T(2024, 1, 1, 10), "u", "b", 2, "u_session_1", "Free"),
+        (T(2024, 1, 1, 10), "u", None, 1, None, "Free"),
+        (T(2024, 1, 1, 12), "u", "a", 3, "u_session_2", "Free"),
+    }

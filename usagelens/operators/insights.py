@@ -1,13 +1,12 @@
-"""Usage anomalies and churn risk: scores built from the hourly fact.
-
-Both are transparent statistics rather than trained models: the tables hold
-no labels to train or calibrate against.
-"""
+"""Usage anomalies, churn risk and experiments, from the hourly fact."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,79 +65,129 @@ def usage_anomalies(staged: DataFrame, z_threshold: float = 3.0, min_hours: int
     return scored.where(F.abs("z_score") > z_threshold).select(*ANOMALY_COLUMNS)
 
 
-# Churn score weights on standardised signals (a logistic score, higher = more likely to leave).
-CHURN_WEIGHTS = {
-    "intercept": -1.0,
-    "weeks_since_last_use": 0.6,
-    "log_recent_events": -0.5,
-    "activity_trend": -0.8,
-    "onboarding_progress": -1.0,
-}
+#: What the churn model sees of a user.
+CHURN_SIGNALS = ["log_weeks_idle", "log_recent_events", "log_active_hours", "activity_trend", "onboarding_progress"]
+#: Days without use after which a user counts as gone.
+CHURN_DAYS = 30
 
 
-def churn_scores(
-    staged: DataFrame,
-    profiles: DataFrame,
-    funnel_steps: DataFrame,
-    as_of: dt.date | str,
-    window_days: int = 14,
-) -> DataFrame:
-    """Churn risk per registered user from recency, recent activity, its trend and onboarding progress.
+def churn_signals(staged: DataFrame, funnel_steps: DataFrame, dates: list[dt.date], window_days: int = 14) -> DataFrame:
+    """For each date, the signals of every user with usage before it, and whether they then stayed away.
 
-    * weeks_since_last_use: weeks from the last active hour to ``as_of``
-      (users without usage count as idle since ``as_of`` minus 90 days);
-    * recent_events: events in the last ``window_days`` days;
-    * activity_trend: (recent - previous) / (recent + previous) over two
-      consecutive windows, in [-1, 1], 0 when both are empty;
-    * onboarding_progress: furthest onboarding step / 7.
-
-    churn_score = logistic(weighted sum), risk 'high' from 0.7, 'medium' from 0.4.
+    * log_weeks_idle: from the last active hour to the date;
+    * log_recent_events, log_active_hours: in the ``window_days`` days before the date;
+    * activity_trend: (recent - previous) / (recent + previous) events over two
+      consecutive windows, 0 when both are empty;
+    * onboarding_progress: furthest onboarding step reached before the date, of 7;
+    * churned: no usage in the ``CHURN_DAYS`` days from the date on.
     """
-    end = F.to_timestamp(F.lit(str(as_of)))
-    recent_start = end - F.expr(f"INTERVAL {window_days} DAYS")
-    previous_start = end - F.expr(f"INTERVAL {2 * window_days} DAYS")
-    ws = F.col("window_start")
-    usage = staged.where(ws < end).groupBy("user_id").agg(
-        F.max("window_start").alias("last_active"),
-        F.sum(F.when(ws >= recent_start, F.col("event_count")).otherwise(0)).cast("long").alias("recent_events"),
-        F.sum(F.when((ws >= previous_start) & (ws < recent_start), F.col("event_count")).otherwise(0))
-        .cast("long")
-        .alias("previous_events"),
+    start, at = F.col("as_of").cast("timestamp"), F.col("window_start")
+    every = F.explode(F.array(*[F.lit(d) for d in dates]))
+
+    def ago(days: int):
+        return start - F.expr(f"INTERVAL {days} DAYS")
+
+    recent, previous = (at < start) & (at >= ago(window_days)), (at < ago(window_days)) & (at >= ago(2 * window_days))
+    usage = (
+        staged.withColumn("as_of", every)
+        .groupBy("as_of", "user_id")
+        .agg(
+            F.max(F.when(at < start, at)).alias("last_active"),
+            F.coalesce(F.sum(F.when(recent, F.col("event_count"))), F.lit(0)).alias("recent"),
+            F.coalesce(F.sum(F.when(previous, F.col("event_count"))), F.lit(0)).alias("previous"),
+            F.count_if(recent).alias("hours"),
+            (F.count_if((at >= start) & (at < ago(-CHURN_DAYS))) == 0).cast("double").alias("churned"),
+        )
+        .where("last_active is not null")
     )
     onboarding = (
-        funnel_steps.where(F.col("funnel_type") == "onboarding")
-        .groupBy("user_id")
-        .agg(F.max("step_order").alias("onboarding_step"))
-    )
-    base = profiles.select("user_id", "user_segment").join(usage, "user_id", "left").join(onboarding, "user_id", "left")
-    idle_since = F.coalesce(F.col("last_active"), end - F.expr("INTERVAL 90 DAYS"))
-    weeks = (F.unix_micros(end) - F.unix_micros(idle_since)) / F.lit(7 * 86_400_000_000.0)
-    recent = F.coalesce(F.col("recent_events"), F.lit(0))
-    previous = F.coalesce(F.col("previous_events"), F.lit(0))
-    trend = F.when(recent + previous > 0, (recent - previous) / (recent + previous)).otherwise(F.lit(0.0))
-    progress = F.coalesce(F.col("onboarding_step"), F.lit(0)) / F.lit(7.0)
-    w = CHURN_WEIGHTS
-    logit = (
-        F.lit(w["intercept"])
-        + F.lit(w["weeks_since_last_use"]) * weeks
-        + F.lit(w["log_recent_events"]) * F.log1p(recent)
-        + F.lit(w["activity_trend"]) * trend
-        + F.lit(w["onboarding_progress"]) * progress
-    )
-    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
-    scored = base.select(
+        funnel_steps.where("funnel_type = 'onboarding'")
+        .withColumn("as_of", every)
+        .where(F.col("timestamp") < start)
+        .groupBy("as_of", "user_id")
+        .agg(F.max("step_order").alias("step"))
+    )
+    both = F.col("recent") + F.col("previous")
+    weeks = (F.unix_micros(start) - F.unix_micros("last_active")) / F.lit(7 * 86_400_000_000.0)
+    return usage.join(onboarding, ["as_of", "user_id"], "left").select(
+        "as_of",
+        "user_id",
+        "last_active",
+        F.log1p(weeks).alias("log_weeks_idle"),
+        F.log1p("recent").alias("log_recent_events"),
+        F.log1p("hours").alias("log_active_hours"),
+        F.when(both > 0, (F.col("recent") - F.col("previous")) / both).otherwise(0.0).alias("activity_trend"),
+        (F.coalesce("step", F.lit(0)) / 7.0).alias("onboarding_progress"),
+        "churned",
+    )
+
+
+def churn_scores(staged: DataFrame, profiles: DataFrame, funnel_steps: DataFrame, as_of: dt.date) -> DataFrame:
+    """Likelihood that each user stays away for ``CHURN_DAYS`` days from ``as_of`` on.
+
+    A logistic regression learns from the outcomes of two earlier dates that were known by
+    ``as_of``; nothing later is read.  Users without usage cannot leave and have no row.
+    ``churn_score`` is NULL if there is no earlier usage to learn from.  Risk is 'high' from 0.7
+    and 'medium' from 0.4.
+    """
+    known = staged.where(F.col("window_start") < F.lit(as_of).cast("timestamp"))
+    learned = [as_of - dt.timedelta(days=CHURN_DAYS + more) for more in (0, 14)]
+    vectors = VectorAssembler(inputCols=CHURN_SIGNALS, outputCol="signals")
+    outcomes = vectors.transform(churn_signals(known, funnel_steps, learned)).select("signals", "churned")
+    now = churn_signals(known, funnel_steps, [as_of]).drop("churned")
+    if outcomes.isEmpty():
+        scored = now.withColumn("churn_score", F.lit(None).cast("double"))
+    else:
+        model = LogisticRegression(featuresCol="signals", labelCol="churned", regParam=0.001).fit(outcomes)
+        scored = model.transform(vectors.transform(now)).withColumn("churn_score", vector_to_array("probability")[1])
+    score = F.col("churn_score")
+    return scored.join(profiles.select("user_id", "user_segment"), "user_id", "left").select(
         "user_id",
         "user_segment",
-        F.col("last_active"),
-        weeks.alias("weeks_since_last_use"),
-        recent.alias("recent_events"),
-        trend.alias("activity_trend"),
-        progress.alias("onboarding_progress"),
-        score.alias("churn_score"),
+        "last_active",
+        *CHURN_SIGNALS,
+        "churn_score",
+        F.when(score >= 0.7, "high").when(score >= 0.4, "medium").when(score.isNotNull(), "low").alias("risk"),
     )
-    return scored.withColumn(
-        "risk",
-        F.when(F.col("churn_score") >= 0.7, "high").when(F.col("churn_score") >= 0.4, "medium").otherwise("low"),
+
+
+def sole_variants(assignments: DataFrame) -> DataFrame:
+    """Per experiment and user: the variant, NULL without one, and whether there were several."""
+    first, last = F.min("variant"), F.max("variant")
+    return assignments.groupBy("experiment_id", "user_id").agg(
+        F.when(first == last, first).alias("variant"), F.coalesce(first != last, F.lit(False)).alias("mixed")
+    )
+
+
+def assignment_check(assignments: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Per experiment: users in several variants, unregistered users and how uneven the split is.
+
+    ``split_deviation`` is the chi-squared sum of the variants' users against equal sizes.
+    """
+    users = sole_variants(assignments)
+    registered = registrations.select("user_id").distinct().withColumn("registered", F.lit(True))
+    per_experiment = users.join(registered, "user_id", "left").groupBy("experiment_id").agg(
+        F.count("*").alias("users"), F.count_if("mixed").alias("mixed_users"), F.count_if(F.col("registered").isNull()).alias("unregistered_users")
+    )
+    sizes = users.where("variant is not null").groupBy("experiment_id", "variant").agg(F.count("*").alias("n"))
+    n = F.coalesce("n", F.lit(0).cast("long"))
+    split = (
+        assignments.where("variant is not null")
+        .select("experiment_id", "variant")
+        .distinct()
+        .join(sizes, ["experiment_id", "variant"], "left")
+        .groupBy("experiment_id")
+        .agg(F.count("*").alias("variants"), F.sum(n).alias("total"), F.sum(n.cast("double") * n).alias("squares"))
+    )
+    # With k variants and mean e = total / k, the sum of (n - e)^2 / e is (k * squares - total^2) / total.
+    deviation = (F.col("variants") * F.col("squares") - F.col("total").cast("double") * F.col("total")) / F.col("total")
+    return per_experiment.join(split, "experiment_id", "left").select(
+        "experiment_id",
+        F.coalesce("variants", F.lit(0).cast("long")).alias("variants"),
+        "users",
+        "mixed_users",
+        "unregistered_users",
+        F.when(F.col("total") > 0, deviation).alias("split_deviation"),
     )
 
 
@@ -148,10 +197,12 @@ def experiment_comparison(
     assignments: DataFrame,
     funnel_type: str = "onboarding",
     control: str = "control",
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Feature usage and funnel conversion per experiment variant, compared with the control.
 
-    ``assignments`` holds (user_id, variant), one row per user.  Per variant:
+    ``assignments`` holds (user_id, variant), one row per user and, if several
+    experiments are compared at once, per value of the columns ``by``.  Per variant:
     assigned users, mean and sample deviation of events per user, mean
     distinct features per user (users without usage count as 0), and the
     share of users who reached the last step of ``funnel_type``.  Each
@@ -171,10 +222,11 @@ def experiment_comparison(
         .agg(F.max("step_order").alias("furthest"))
     )
     per_user = (
-        assignments.select("user_id", "variant")
+        assignments.select(*by, "user_id", "variant")
         .join(usage, "user_id", "left")
         .join(reached, "user_id", "left")
         .select(
+            *by,
             "variant",
             F.coalesce("events", F.lit(0.0)).alias("events"),
             F.coalesce("features", F.lit(0.0)).alias("features"),
@@ -186,7 +238,7 @@ def experiment_comparison(
     per_user = per_user.withColumn(
         "converted", F.coalesce(F.col("furthest") == F.lit(last), F.lit(False)).cast("int")
     ).drop("furthest")
-    variants = per_user.groupBy("variant").agg(
+    variants = per_user.groupBy(*by, "variant").agg(
         F.count(F.lit(1)).alias("users"),
         F.avg("events").alias("mean_events"),
         F.stddev_samp("events").alias("std_events"),
@@ -194,7 +246,7 @@ def experiment_comparison(
         F.sum("converted").cast("long").alias("converted_users"),
     ).withColumn("conversion_rate", F.col("converted_users") / F.col("users"))
     # One row per variant: the control's figures are spread over the rows by a small window.
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*by)
     is_control = F.col("variant") == F.lit(control)
 
     def control_value(col):
@@ -206,6 +258,7 @@ def experiment_comparison(
     pooled = (F.col("converted_users") + c_conv) / (F.col("users") + c_users)
     se_rate = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("users") + F.lit(1.0) / c_users))
     return variants.select(
+        *by,
         "variant",
         "users",
         "mean_events",

@@ -190,6 +190,22 @@ def apply_retention(df: DataFrame, time_col: str, as_of: dt.date | str, keep: st
     return df.where(F.col(time_col) >= cutoff)
 
 
+def clean_events(events: DataFrame) -> DataFrame:
+    """One row per event with tidy keys, its number of deliveries, and why it is unusable, if it is.
+
+    Rows that share an event_id are copies of one delivery.
+    """
+    kept = ["user_id", "event", "feature", "timestamp", "received_at", "topic"]
+    once = events.groupBy("event_id").agg(F.min(F.struct(*kept)).alias("e"), F.count(F.lit(1)).alias("deliveries"))
+    return once.select("event_id", "e.*", "deliveries").withColumns(
+        {
+            "user_id": trim_spaces(F.col("user_id")),
+            "feature": lower_trim(F.col("feature")),
+            "reject_reason": F.when(F.col("timestamp").isNull(), "no_timestamp").when(F.col("user_id").isNull(), "no_user"),
+        }
+    )
+
+
 def filter_domains(staged: DataFrame) -> DataFrame:
     """Values offered by the dashboard filters as (dimension, value) rows.
 

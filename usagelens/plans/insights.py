@@ -17,7 +17,7 @@ def usage_anomaly_detection(spark: SparkSession, data_dir: str, z_threshold: flo
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, as_of=dt.date(2024, 4, 1)) -> DataFrame:
-    """Churn risk score per registered user."""
+    """How likely each user is to stop using the product, learned from earlier outcomes."""
     return wall_clock(
         ins.churn_scores(staged(spark, data_dir), profiles(spark, data_dir), table(spark, data_dir, "funnel_steps"), as_of)
     )
@@ -26,3 +26,14 @@ def churn_prediction(spark: SparkSession, data_dir: str, as_of=dt.date(2024, 4,
 def user_profile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile versions per user with validity ranges."""
     return profile_snapshots(table(spark, data_dir, "registrations"))
+
+
+def experiment_assignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether experiments were assigned soundly: overlaps, unknown users, uneven splits."""
+    return ins.assignment_check(table(spark, data_dir, "experiment_assignments"), table(spark, data_dir, "registrations"))
+
+
+def experiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage and onboarding conversion per experiment variant; users seen in several variants are left out."""
+    assigned = ins.sole_variants(table(spark, data_dir, "experiment_assignments")).where("variant is not null")
+    return ins.experiment_comparison(staged(spark, data_dir), table(spark, data_dir, "funnel_steps"), assigned, by=("experiment_id",))

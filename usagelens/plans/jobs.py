@@ -17,6 +17,7 @@ from usagelens.operators import features as feat
 from usagelens.operators import funnels as fun
 from usagelens.operators import spans as sp
 from usagelens.operators import usage as ops
+from usagelens.operators.sequences import gap_sessions
 from usagelens.operators.users import enrich_users
 from usagelens.plans.common import PROCESSED_AT, RECENT_AS_OF, USERS_AS_OF, prepare, table, wall_clock
 from usagelens.schemas import PAYLOAD_EVENTS_TEXT, USAGE
@@ -305,21 +306,73 @@ def partitioned_usage_write(spark: SparkSession, data_dir: str, out_dir: str | N
     return wall_clock(spark.read.schema(schema).parquet(out_dir))
 
 
+def purge_table(spark: SparkSession, table_dir: str, time_col: str, as_of, keep: str) -> tuple[int, int]:
+    """Remove rows older than ``keep`` from a stored table; returns the rows before and after.
+
+    The retained rows are first written to a folder of their own, so a purge that stops half-way
+    loses nothing.
+    """
+    stored = spark.read.parquet(table_dir)
+    before = stored.count()
+    staged_dir = work_dir(spark, "retained")
+    write_parquet(ops.apply_retention(stored, time_col, as_of, keep), staged_dir)
+    retained = spark.read.schema(stored.schema).parquet(staged_dir)
+    write_parquet(retained, table_dir)
+    return before, retained.count()
+
+
 def retention_purge(
     spark: SparkSession, data_dir: str, as_of=RECENT_AS_OF, keep: str = "90 days", out_dir: str | None = None
 ) -> DataFrame:
-    """Raw events kept by the retention policy, rewritten as a new table version.
-
-    The retained rows are written to a new folder; pointing readers at it
-    (for example by changing a catalog table's location) replaces the old
-    version without deleting anything the job did not create.
-    """
-    kept = ops.apply_retention(table(spark, data_dir, "app_events"), "timestamp", as_of, keep)
+    """A stored copy of the raw events, purged in place by the retention policy."""
     out_dir = out_dir or work_dir(spark, "app_events_retained")
-    write_parquet(kept, out_dir)
+    write_parquet(table(spark, data_dir, "app_events"), out_dir)
+    purge_table(spark, out_dir, "timestamp", as_of, keep)
     return wall_clock(spark.read.parquet(out_dir))
 
 
+#: Stored table, its time column, and how long its rows are kept.
+RETENTION = [
+    ("raw_events", "timestamp", "90 days"),
+    ("aggregated_hourly", "window_start", "2 years"),
+    ("user_sessions", "session_start", "1 year"),
+    ("funnel_data", "timestamp", "1 year"),
+]
+
+
+def retention_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates=(dt.date(2024, 4, 15), dt.date(2025, 2, 15), dt.date(2026, 2, 15)),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Purge stored copies of all four tables at successive dates and report what each purge removed."""
+    out_dir = out_dir or work_dir(spark, "retention")
+    events = table(spark, data_dir, "app_events")
+    stored = {
+        "raw_events": events,
+        "aggregated_hourly": table(spark, data_dir, "usage_hourly"),
+        "user_sessions": gap_sessions(events),
+        "funnel_data": table(spark, data_dir, "funnel_steps"),
+    }
+    _write_all({f"{out_dir}/{name}": rows for name, rows in stored.items()})
+    report = []
+    for as_of in run_dates:
+        for name, time_col, keep in RETENTION:
+            before, kept = purge_table(spark, f"{out_dir}/{name}", time_col, as_of, keep)
+            report.append((as_of, name, before, before - kept, kept))
+    return spark.createDataFrame(report, "as_of date, table_name string, rows_before long, rows_removed long, rows_kept long")
+
+
+def clean_events_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per event: usable ones in the clean table, the others with their reason in quarantine."""
+    out_dir = out_dir or work_dir(spark, "events_once")
+    events = ops.clean_events(table(spark, data_dir, "app_events"))
+    kind = F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine")
+    events.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(out_dir)
+    return wall_clock(spark.read.schema(events.schema).parquet(out_dir).select(events.columns))
+
+
 def table_compaction(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Compact the Parquet table at ``src`` into ``dst``; returns the compacted rows."""
     prepare(spark)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.operators import sequences as seq
-from usagelens.plans.common import table, wall_clock
+from usagelens.plans.common import profiles, table, wall_clock
 from usagelens.session import work_dir
-from usagelens.sources import write_partitioned
+from usagelens.sources import write_parquet, write_partitioned
 from pyspark.sql import types as T
 
 SESSION_SCHEMA = T.StructType(
@@ -42,3 +42,10 @@ def gap_sessions(
             F.col("session_duration_hours"),
         )
     )
+
+
+def session_usage_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly usage with session and user segment, written as a table and read back."""
+    out_dir = out_dir or work_dir(spark, "session_usage")
+    write_parquet(seq.session_usage(table(spark, data_dir, "app_events"), profiles(spark, data_dir)), out_dir)
+    return wall_clock(spark.read.parquet(out_dir))
