@@ -57,7 +57,8 @@ def funnel_overall_conversion(step_counts: DataFrame, partition: list[str] | Non
 
 def funnel_by_segment(funnel_steps: DataFrame, profiles: DataFrame) -> DataFrame:
     """Step counts, step-to-step and overall conversion per (funnel_type, user_segment)."""
-    segmented = funnel_steps.join(profiles.select("user_id", "user_segment"), "user_id", "left")
+    reached = funnel_steps.select("funnel_type", "funnel_step", "step_order", "user_id").distinct()
+    segmented = reached.join(profiles.select("user_id", "user_segment"), "user_id", "left")
     counts = funnel_step_counts(segmented, ["user_segment"])
     part = ["funnel_type", "user_segment"]
     with_step = funnel_step_conversion(counts, part)

@@ -179,14 +179,14 @@ def cohort_feature_adoption(
 ) -> DataFrame:
     """Active users and events per (sign-up cohort month, feature) over the last ``days`` days."""
     cutoff = F.to_timestamp(F.date_sub(F.lit(str(as_of)).cast("date"), days))
-    recent = events.where(F.col("timestamp") >= cutoff).select("user_id", "feature")
+    recent = events.where(F.col("timestamp") >= cutoff).groupBy("user_id", "feature").agg(F.count(F.lit(1)).alias("n"))
     cohorts = profiles.select("user_id", F.trunc("join_date", "month").alias("cohort_month"))
     return (
         recent.join(cohorts, "user_id", "inner")
         .groupBy("cohort_month", "feature")
         .agg(
-            F.countDistinct("user_id").alias("active_users"),
-            F.count(F.lit(1)).alias("total_events"),
+            F.count(F.lit(1)).alias("active_users"),
+            F.sum("n").alias("total_events"),
         )
         .orderBy(F.col("cohort_month").asc(), F.col("total_events").desc(), F.col("feature").asc())
     )
