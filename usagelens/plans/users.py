@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.operators import histogram as hist
 from usagelens.operators import spans as sp
@@ -18,8 +19,9 @@ def usage_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_by_segment(spark: SparkSession, data_dir: str, dim: str = "user_segment") -> DataFrame:
     """Events and distinct users per demographic value and feature."""
-    enriched = ops.usage_with_users(staged(spark, data_dir), profiles(spark, data_dir))
-    return ops.usage_by_segment(enriched, dim)
+    # One row per user and feature meets the profiles, not one per hour.
+    totals = staged(spark, data_dir).groupBy("user_id", "feature").agg(F.sum("event_count").alias("event_count"))
+    return ops.usage_by_segment(totals.join(profiles(spark, data_dir), "user_id", "left"), dim)
 
 
 def cohort_feature_adoption(spark: SparkSession, data_dir: str, as_of=RECENT_AS_OF, days: int = 90) -> DataFrame:
