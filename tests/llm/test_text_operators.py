@@ -116,6 +116,15 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_every_language_gets_a_limit_of_its_own(spark):
+    text = {"de": "und der die nicht ein schön", "en": "the ship was with them", "fr": "les choses sont dans une maison"}
+    copies = spark.range(2_500).crossJoin(spark.createDataFrame(list(text.items()), "lang string, text string"))
+    models = language_id.train(copies)
+    got = {r.lang: (r.lang_pred, r.rejected) for r in language_id.identify(copies.where("id = 0"), models).collect()}
+    assert got == {lang: (lang, False) for lang in text}
+    assert np.isfinite(models.mean).all() and (models.spread > 0).all()
+
+
 def test_quality_network_learns_symbols(spark):
     rows = [(k, words(k, 40) if k % 2 else words(k, 40).replace(" ", "$$$ "), k % 2) for k in range(200)]
     docs = spark.createDataFrame([(k, t) for k, t, _ in rows] + [(1000, None), (1001, "")], "doc_id long, text string")

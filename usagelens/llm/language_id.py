@@ -24,8 +24,8 @@ ORDER = 4
 SPACE = 32
 #: Log probabilities the highest order may hold; with more, the rarest runs are left out.
 MODEL_CELLS = 16_000_000
-#: Labelled texts on which the rejection limits are calibrated.
-CALIBRATION_TEXTS = 2_000
+#: Cross-entropies are counted in steps of this size to find each language's median.
+STEP = 0.001
 #: Texts this many standard deviations above the usual cross-entropy are rejected.
 REJECT_AT = 20.0
 UNKNOWN = "und"
@@ -136,7 +136,8 @@ class Models:
             bits = max(1, int(np.ceil(np.log2(len(every) + 2))))
             starts = np.searchsorted(hashes[order], np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
             self.tables.append((np.append(hashes[order], np.uint64(2**64 - 1)), starts, bits, prob[order].astype(np.float32), rest[order].astype(np.float32)))
-        self.mean = self.spread = np.zeros(len(self.languages))
+        #: Usual cross-entropy of each language and its spread; nothing is rejected before they are learned.
+        self.mean, self.spread = np.full(len(self.languages), np.inf), np.zeros(len(self.languages))
 
     def _prob(self, orders: list[_Counts], k: int, runs: np.ndarray) -> np.ndarray:
         own = orders[k]
@@ -183,23 +184,32 @@ class Models:
         length = np.bincount(owner, minlength=len(ends) - 1)
         return total / np.maximum(length, 1)[:, None], length, count
 
-    def calibrate(self, texts: list[str], langs: list[str]) -> None:
-        """Learn the usual cross-entropy of each language and how it spreads with text length."""
-        raw, ends = text_bytes(pa.array(texts, pa.string()))
-        found = [self.entropies(raw[ends[a] : ends[b]], ends[a : b + 1] - ends[a]) for a, b in slices(ends)]
-        if not found:
-            return
-        entropy, length, count = (np.concatenate(x) for x in zip(*found, strict=True))
-        own = np.array([self.languages.index(x) for x in langs])
-        value = entropy[np.arange(len(own)), own]
-        scale = np.sqrt(1 + 100 / np.maximum(length, 1))
-        mean, spread = np.zeros(len(self.languages)), np.zeros(len(self.languages))
-        for k in range(len(self.languages)):
-            mine = (own == k) & (count > 0)
-            if mine.any():
-                mean[k] = np.median(value[mine])
-                spread[k] = max(0.05, np.sqrt(np.mean(((value[mine] - mean[k]) / scale[mine]) ** 2)))
-        self.mean, self.spread = mean, spread
+
+def calibrate(models: Models, texts: DataFrame) -> None:
+    """Learn the usual cross-entropy of each language, and how it spreads with text length, from all texts (columns lang, text)."""
+    known = texts.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches):
+        own = known.value
+        place = {lang: k for k, lang in enumerate(own.languages)}
+        for batch in batches:
+            raw, ends = text_bytes(batch.column(1))
+            lang = np.array([place.get(x, -1) for x in batch.column(0).to_pylist()], np.int64)
+            for a, b in slices(ends):
+                entropy, length, count = own.entropies(raw[ends[a] : ends[b]], ends[a : b + 1] - ends[a])
+                use = np.flatnonzero((count > 0) & (lang[a:b] >= 0))
+                values = (lang[a:b][use], entropy[use, lang[a:b][use]], 1 / (1 + 100 / length[use]))
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["lang", "value", "weight"])
+
+    measured = texts.select("lang", "text").mapInArrow(measure, "lang long, value double, weight double")
+    steps = measured.groupBy("lang", F.floor(F.col("value") / STEP).alias("step")).agg(
+        F.count("*").alias("n"), F.sum("weight").alias("w"), F.sum(F.col("weight") * F.col("value")).alias("wx"), F.sum(F.col("weight") * F.col("value") ** 2).alias("wxx")
+    )
+    for k, own in steps.toPandas().sort_values("step").groupby("lang"):
+        seen = own["n"].cumsum().to_numpy()
+        middle = (own["step"].to_numpy()[np.searchsorted(seen, seen[-1] / 2)] + 0.5) * STEP
+        square = (own["wxx"].sum() - 2 * middle * own["wx"].sum() + middle**2 * own["w"].sum()) / seen[-1]
+        models.mean[k], models.spread[k] = middle, max(0.05, np.sqrt(max(0.0, square)))
 
 
 def train(texts: DataFrame, lang_col: str = "lang", text_col: str = "text") -> Models:
@@ -214,9 +224,8 @@ def train(texts: DataFrame, lang_col: str = "lang", text_col: str = "text") -> M
         models = Models(counts.where(F.col("n") >= int(least)).toPandas())
     finally:
         counts.unpersist()
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(CALIBRATION_TEXTS).collect()
-    known = [r for r in sample if r.lang in models.languages]
-    models.calibrate([r.text for r in known], [r.lang for r in known])
+    if models.languages:
+        calibrate(models, rows)
     return models
 
 
