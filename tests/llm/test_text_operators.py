@@ -125,6 +125,19 @@ def test_every_language_gets_a_limit_of_its_own(spark):
     assert np.isfinite(models.mean).all() and (models.spread > 0).all()
 
 
+def test_models_in_parts_keep_every_run(spark):
+    rng = np.random.default_rng(3)
+    common = [(k, "en", " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(40))) for k in range(60)]
+    docs = spark.createDataFrame([*common, (100, "el", "καλημέρα σας")], "doc_id long, lang string, text string")
+    whole, split = language_id.train(docs), language_id.train(docs, cells=2_000)
+    assert len(whole.parts) == 1 and len(split.parts) > 3 and split.languages == ["el", "en"]
+    one, many = ({r.doc_id: r for r in language_id.identify(docs, m).collect()} for m in (whole, split))
+    assert many[100].lang_pred == "el" and not many[100].rejected
+    for k, r in one.items():
+        assert (r.lang_pred, r.rejected) == (many[k].lang_pred, many[k].rejected)
+        assert r.cross_entropy == pytest.approx(many[k].cross_entropy, rel=1e-5)
+
+
 def test_quality_network_learns_symbols(spark):
     rows = [(k, words(k, 40) if k % 2 else words(k, 40).replace(" ", "$$$ "), k % 2) for k in range(200)]
     docs = spark.createDataFrame([(k, t) for k, t, _ in rows] + [(1000, None), (1001, "")], "doc_id long, text string")

@@ -5,30 +5,41 @@ hash arrays: for each order, the hashes of the character runs seen in any langua
 them, one log probability and one back-off weight per language.  A text gets the language
 with the lowest cross-entropy per character.  It is rejected if that lies far above what
 labelled texts of similar length reach.
+
+Arrays of bounded size are broadcast.  If a corpus has more runs, they are split by the two
+characters before the last one, which hold all that the probability of a character depends on.
+Texts are then scored part by part, and the sums of the parts are those of the whole model.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+import math
+from collections.abc import Callable
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelens.llm.byte_text import mix, slices, text_bytes
+from usagelens.llm.storage import stored
 
 ORDER = 4
 SPACE = 32
-#: Log probabilities the highest order may hold; with more, the rarest runs are left out.
+#: Log probabilities of the highest order that one part holds; a model has as many parts as it needs.
 MODEL_CELLS = 16_000_000
 #: Cross-entropies are counted in steps of this size to find each language's median.
 STEP = 0.001
 #: Texts this many standard deviations above the usual cross-entropy are rejected.
 REJECT_AT = 20.0
 UNKNOWN = "und"
+#: Column for the sums of the parts scored so far.
+SUMS = "__sums"
 
 
 @lru_cache(maxsize=1)
@@ -94,33 +105,39 @@ def count_runs(texts: DataFrame) -> DataFrame:
 class _Counts:
     """Counts of one order of one language, with what is needed to discount and interpolate."""
 
-    def __init__(self, runs: np.ndarray, n: np.ndarray):
-        self.runs, self.n = runs, n.astype(float)
-        once, twice = (n == 1).sum(), (n == 2).sum()
-        self.discount = once / (once + 2 * twice) if once and twice else 0.5
-        self.heads, place, kinds = np.unique(runs >> np.uint64(16), return_inverse=True, return_counts=True)
+    def __init__(self, runs: np.ndarray, n: np.ndarray, discount: float):
+        order = np.argsort(runs)
+        self.runs, self.n, self.discount = runs[order], n[order].astype(float), discount
+        self.heads, place, kinds = np.unique(self.runs >> np.uint64(16), return_inverse=True, return_counts=True)
         self.total = np.bincount(place, self.n)
         self.rest = self.discount * kinds / self.total
 
     def at(self, keys: np.ndarray, wanted: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
+        if not len(keys):
+            return np.full(len(wanted), missing)
         place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return np.where(keys[place] == wanted, values[place], missing)
 
 
-class Models:
-    """Log probabilities of all languages in sorted hash arrays, one set per order."""
+def contexts(runs: np.ndarray) -> np.ndarray:
+    """The two characters before the last one of each run, the nearer one first."""
+    low = np.uint64(0xFFFF)
+    return (runs >> np.uint64(16) & low) << np.uint64(16) | runs >> np.uint64(32) & low
+
+
+class Part:
+    """Log probabilities of all languages after some contexts, in sorted hash arrays, one set per order.
 
-    def __init__(self, counts: pd.DataFrame):
-        self.languages = sorted(counts["lang"].unique())
+    ``counts`` has a table (columns lang, run, n) for every order from 1 up, and ``discounts`` the
+    discount of each (order, language).  The part answers for contexts from ``first`` to before ``stop``.
+    """
+
+    def __init__(self, languages: list[str], counts: list[pd.DataFrame], discounts: dict[tuple[int, str], float], first: int, stop: int):
+        self.languages, self.first, self.stop = languages, first, stop
         levels: list[list[_Counts]] = []
         for lang in self.languages:
-            own = counts[counts["lang"] == lang].sort_values("run", key=lambda x: x.to_numpy().view(np.uint64))
-            runs, n = own["run"].to_numpy().view(np.uint64), own["n"].to_numpy()
-            orders = [_Counts(runs, n)]
-            for k in range(ORDER - 1, 0, -1):  # lower orders count the different characters before a run
-                runs, n = np.unique(runs & np.uint64((1 << 16 * k) - 1), return_counts=True)
-                orders.append(_Counts(runs, n))
-            levels.append(orders[::-1])
+            own = [table[table["lang"] == lang] for table in counts]
+            levels.append([_Counts(x["run"].to_numpy().view(np.uint64), x["n"].to_numpy(), discounts[k, lang]) for k, x in enumerate(own, 1)])
         self.floor = np.log([x[0].rest[0] / (len(x[0].runs) + 1) for x in levels]).astype(np.float32) if levels else np.empty(0, np.float32)
         self.tables = []
         for k in range(ORDER):
@@ -136,8 +153,6 @@ class Models:
             bits = max(1, int(np.ceil(np.log2(len(every) + 2))))
             starts = np.searchsorted(hashes[order], np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
             self.tables.append((np.append(hashes[order], np.uint64(2**64 - 1)), starts, bits, prob[order].astype(np.float32), rest[order].astype(np.float32)))
-        #: Usual cross-entropy of each language and its spread; nothing is rejected before they are learned.
-        self.mean, self.spread = np.full(len(self.languages), np.inf), np.zeros(len(self.languages))
 
     def _prob(self, orders: list[_Counts], k: int, runs: np.ndarray) -> np.ndarray:
         own = orders[k]
@@ -172,36 +187,78 @@ class Models:
                 out[missing[known]] += self.tables[k - 1][4][head[known]]
         return out
 
-    def entropies(self, raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cross-entropy per character of each text in each language, its characters, and its letters."""
+    def sums(self, raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Negative log probability of each text's characters after this part's contexts, all its characters, and its letters."""
         runs, owner, count = characters(raw, ends)
+        length = np.bincount(owner, minlength=len(ends) - 1)
+        if (self.first, self.stop) != (0, 1 << 32):
+            after = contexts(runs)
+            mine = (after >= self.first) & (after < self.stop)
+            runs, owner = runs[mine], owner[mine]
         total = np.zeros((len(ends) - 1, len(self.languages)))
         step = max(1, (1 << 20) // max(1, len(self.languages)))
         for a in range(0, len(runs) if self.languages else 0, step):
             who = owner[a : a + step]
             first = np.flatnonzero(np.append(True, who[1:] != who[:-1]))
             total[who[first]] -= np.add.reduceat(self.log_probs(runs[a : a + step]), first, axis=0)
-        length = np.bincount(owner, minlength=len(ends) - 1)
-        return total / np.maximum(length, 1)[:, None], length, count
+        return total, length, count
+
+
+class Models:
+    """The broadcast parts of all languages' models, and the limits of what is usual in each language."""
+
+    def __init__(self, languages: list[str], parts: list[Broadcast]):
+        self.languages, self.parts = languages, parts
+        #: Usual cross-entropy of each language and its spread; nothing is rejected before they are learned.
+        self.mean, self.spread = np.full(len(languages), np.inf), np.zeros(len(languages))
+
+    def log_probs(self, runs: np.ndarray) -> np.ndarray:
+        """Log probability, per language, of the last character of each run after the others."""
+        out, after = np.zeros((len(runs), len(self.languages)), np.float32), contexts(runs)
+        for part in self.parts:
+            mine = (after >= part.value.first) & (after < part.value.stop)
+            out[mine] = part.value.log_probs(runs[mine])
+        return out
+
+    def apply(self, texts: DataFrame, text_col: str, finish: Callable, schema: T.StructType | str) -> DataFrame:
+        """What ``finish`` makes of rows, their cross-entropies per character and language, their characters and letters.
+
+        There is one pass per part.  Sums are stored between passes, so a task holds one part at a time.
+        """
+        names, width = texts.columns, len(self.languages)
+        between = T.StructType([*texts.schema.fields]).add(SUMS, "binary")
+        for k, part in enumerate(self.parts, 1):
+
+            def scan(batches, k=k, part=part, last=k == len(self.parts)):
+                for batch in batches:
+                    raw, ends = text_bytes(batch.column(text_col))
+                    for a, b in slices(ends):
+                        total, length, count = part.value.sums(raw[ends[a] : ends[b]], ends[a : b + 1] - ends[a])
+                        rows = [c[a:b] for c in batch.columns[: len(names)]]
+                        if k > 1:
+                            total += np.frombuffer(b"".join(batch.column(SUMS)[a:b].to_pylist())).reshape(-1, width)
+                        if last:
+                            yield finish(rows, total / np.maximum(length, 1)[:, None], length, count)
+                        else:
+                            yield pa.RecordBatch.from_arrays([*rows, pa.array([x.tobytes() for x in total], pa.binary())], names=[*names, SUMS])
+
+            if k == len(self.parts):
+                return texts.mapInArrow(scan, schema)
+            texts = stored(texts.mapInArrow(scan, between), "language-sums")
+        raise ValueError("a model has at least one part")
 
 
 def calibrate(models: Models, texts: DataFrame) -> None:
     """Learn the usual cross-entropy of each language, and how it spreads with text length, from all texts (columns lang, text)."""
-    known = texts.sparkSession.sparkContext.broadcast(models)
+    place = {lang: k for k, lang in enumerate(models.languages)}
 
-    def measure(batches):
-        own = known.value
-        place = {lang: k for k, lang in enumerate(own.languages)}
-        for batch in batches:
-            raw, ends = text_bytes(batch.column(1))
-            lang = np.array([place.get(x, -1) for x in batch.column(0).to_pylist()], np.int64)
-            for a, b in slices(ends):
-                entropy, length, count = own.entropies(raw[ends[a] : ends[b]], ends[a : b + 1] - ends[a])
-                use = np.flatnonzero((count > 0) & (lang[a:b] >= 0))
-                values = (lang[a:b][use], entropy[use, lang[a:b][use]], 1 / (1 + 100 / length[use]))
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["lang", "value", "weight"])
+    def measure(rows, entropy, length, count):
+        lang = np.array([place.get(x, -1) for x in rows[0].to_pylist()], np.int64)
+        use = np.flatnonzero((count > 0) & (lang >= 0))
+        values = (lang[use], entropy[use, lang[use]], 1 / (1 + 100 / length[use]))
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["lang", "value", "weight"])
 
-    measured = texts.select("lang", "text").mapInArrow(measure, "lang long, value double, weight double")
+    measured = models.apply(texts.select("lang", "text"), "text", measure, "lang long, value double, weight double")
     steps = measured.groupBy("lang", F.floor(F.col("value") / STEP).alias("step")).agg(
         F.count("*").alias("n"), F.sum("weight").alias("w"), F.sum(F.col("weight") * F.col("value")).alias("wx"), F.sum(F.col("weight") * F.col("value") ** 2).alias("wxx")
     )
@@ -212,18 +269,34 @@ def calibrate(models: Models, texts: DataFrame) -> None:
         models.mean[k], models.spread[k] = middle, max(0.05, np.sqrt(max(0.0, square)))
 
 
-def train(texts: DataFrame, lang_col: str = "lang", text_col: str = "text") -> Models:
-    """Models of all languages named in ``lang_col``, counted over every whole text that has one."""
+def train(texts: DataFrame, lang_col: str = "lang", text_col: str = "text", cells: int = MODEL_CELLS) -> Models:
+    """Models of all languages named in ``lang_col``, counted over every whole text that has one.
+
+    Every run counts, however rare; ``cells`` only sets how many log probabilities one part holds.
+    """
     rows = texts.select(F.col(f"`{lang_col}`").cast("string").alias("lang"), F.col(f"`{text_col}`").alias("text")).where("lang is not null and text is not null")
-    counts = count_runs(rows).persist()
-    try:
-        # How many runs have each count tells which of them the arrays can hold.
-        sizes = counts.groupBy("n").count().orderBy(F.desc("n")).toPandas()
-        room = MODEL_CELLS // max(1, counts.select("lang").distinct().count())
-        least = sizes["n"][sizes["count"].cumsum() <= room].min() if len(sizes) else 1
-        models = Models(counts.where(F.col("n") >= int(least)).toPandas())
-    finally:
-        counts.unpersist()
+    levels = [stored(count_runs(rows), "runs")]
+    for k in range(ORDER - 1, 0, -1):  # lower orders count the different characters before a run
+        shorter = F.col("run").bitwiseAND(F.lit((1 << 16 * k) - 1)).alias("run")
+        levels.insert(0, stored(levels[0].groupBy("lang", shorter).agg(F.count("*").alias("n")), "runs"))
+    rare = [x.groupBy(F.lit(k).alias("k"), "lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")) for k, x in enumerate(levels, 1)]
+    discounts = {(r.k, r.lang): r.once / (r.once + 2 * r.twice) if r.once and r.twice else 0.5 for r in reduce(DataFrame.union, rare).collect()}
+    languages = sorted({lang for _, lang in discounts})
+
+    near, far = (F.shiftright("run", bits).bitwiseAND(F.lit(0xFFFF)) for bits in (16, 32))
+    after = near * (1 << 16) + far
+    runs = levels[-1].select("run").distinct()
+    number = math.ceil(runs.count() * len(languages) / cells)
+    cuts = {0, 1 << 32}
+    if number > 1:
+        cuts.update(runs.agg(F.percentile_approx(after, [k / number for k in range(1, number)], max(10_000, 100 * number))).first()[0])
+    parts = []
+    for first, stop in pairwise(sorted(cuts)):
+        # Pairs of characters have only the nearer one of the context.
+        own = [levels[0], levels[1].where(near.between(first >> 16, stop - 1 >> 16)), *(x.where((after >= first) & (after < stop)) for x in levels[2:])]
+        part = Part(languages, [x.toArrow().to_pandas(strings_to_categorical=True) for x in own], discounts, first, stop)
+        parts.append(texts.sparkSession.sparkContext.broadcast(part))
+    models = Models(languages, parts)
     if models.languages:
         calibrate(models, rows)
     return models
@@ -236,35 +309,28 @@ def identify(docs: DataFrame, models: Models, text_col: str = "text") -> DataFra
     letter, and for all texts if no language was learned.  Ties go to the first language by
     name.  Rejected texts keep their best language.  Input columns of these names are replaced.
     """
-    known = docs.sparkSession.sparkContext.broadcast(models)
     new = {"lang_pred": pa.string(), "score": pa.float64(), "cross_entropy": pa.float64(), "rejected": pa.bool_()}
     names = [c for c in docs.columns if c not in new]
     out = docs.select(*[F.col(f"`{c}`") for c in names])
-
-    def predict(batches):
-        own = known.value
-        for batch in batches:
-            raw, ends = text_bytes(batch.column(text_col))
-            for a, b in slices(ends):
-                entropy, length, count = own.entropies(raw[ends[a] : ends[b]], ends[a : b + 1] - ends[a])
-                if own.languages:
-                    best = entropy.argmin(axis=1)
-                    least = entropy[np.arange(len(best)), best]
-                    weight = np.exp(np.maximum(-50, (least[:, None] - entropy) * np.minimum(length, 40)[:, None]))
-                    score = np.where(count > 0, 1 / weight.sum(axis=1), 0.0)
-                    limit = own.mean[best] + REJECT_AT * own.spread[best] * np.sqrt(1 + 100 / np.maximum(length, 1))
-                    lang = np.where(count > 0, np.array(own.languages, object)[best], UNKNOWN)
-                    rejected = (count == 0) | (least > limit)
-                else:
-                    lang, score, least, rejected = [UNKNOWN] * (b - a), np.zeros(b - a), np.zeros(b - a), np.ones(b - a, bool)
-                values = (lang, score, least, rejected)
-                yield pa.RecordBatch.from_arrays(
-                    [*(c[a:b] for c in batch.columns), *(pa.array(v, t) for v, t in zip(values, new.values(), strict=True))],
-                    names=[*names, *new],
-                )
+    languages, mean, spread = models.languages, models.mean, models.spread
+
+    def predict(rows, entropy, length, count):
+        if languages:
+            best = entropy.argmin(axis=1)
+            least = entropy[np.arange(len(best)), best]
+            weight = np.exp(np.maximum(-50, (least[:, None] - entropy) * np.minimum(length, 40)[:, None]))
+            score = np.where(count > 0, 1 / weight.sum(axis=1), 0.0)
+            limit = mean[best] + REJECT_AT * spread[best] * np.sqrt(1 + 100 / np.maximum(length, 1))
+            lang = np.where(count > 0, np.array(languages, object)[best], UNKNOWN)
+            rejected = (count == 0) | (least > limit)
+        else:
+            n = len(count)
+            lang, score, least, rejected = [UNKNOWN] * n, np.zeros(n), np.zeros(n), np.ones(n, bool)
+        values = (lang, score, least, rejected)
+        return pa.RecordBatch.from_arrays([*rows, *(pa.array(v, t) for v, t in zip(values, new.values(), strict=True))], names=[*names, *new])
 
     schema = T.StructType([*out.schema.fields]).add("lang_pred", "string").add("score", "double").add("cross_entropy", "double").add("rejected", "boolean")
-    return out.mapInArrow(predict, schema)
+    return models.apply(out, text_col, predict, schema)
 
 
 def held_out(id_col: Column) -> Column:
