@@ -98,6 +98,16 @@ def test_personal_data_needs_checksums_and_context(spark):
     assert clean[1].startswith("é mail [EMAIL], [IP] or 1.2.3.400; card [CARD] not") and clean[2] is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Well-known example numbers in made-up sentences.
+    number, short = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    texts = [f"{number} Bitte", f"{number} BIC COBADEFF", f"an {number} 250 EUR", f"AT12 {number} {short} A", f"{number}0", f"{short}x", f"{number[:-1]}1 Bitte"]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.personal_data if s.kind == "iban"] for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {0: [number], 1: [number], 2: [number], 3: [number, short], 4: [], 5: [], 6: []}
+    assert personal_data.redact(docs.where("doc_id = 0")).first().text == "[IBAN] Bitte"
+
+
 def test_languages_are_told_apart(spark):
     text = {"en": "the ship was with them and this thing that they have", "de": "und der die nicht ein schön über auch werden zwischen"}
     rng = np.random.default_rng(0)

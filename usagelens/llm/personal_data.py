@@ -21,7 +21,9 @@ class Kind:
 
     ``probe`` is a cheap pattern that every text with a match contains.
     ``score`` is what a confirmed match is worth alone; a context word within ``REACH``
-    characters adds ``BOOST``.  ``always`` keeps matches whatever their score.
+    characters adds ``BOOST``.  ``always`` keeps matches whatever their score.  If ``head`` is
+    set, a match takes up only that many characters and its first group is the value, so a
+    value may begin inside a candidate that fails.
     """
 
     name: str
@@ -30,6 +32,17 @@ class Kind:
     score: float
     context: str
     always: bool = True
+    head: int = 0
+
+
+#: Characters of an account number, without spaces, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{'|'.join(lands.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, lands in IBAN_LENGTHS.items())
 
 
 #: In the order in which spans with the same start are listed.
@@ -38,7 +51,7 @@ KINDS = (
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.6, "ip|address|host|server|login"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){11}", r"[0-9](?:[\x20-]?[0-9])++", 0.8, "card|credit|debit|visa|payment|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax|whatsapp"),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.9, "iban|bank|account|konto|compte|cuenta"),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}", 0.9, "iban|bank|account|konto|compte|cuenta", head=4),
     Kind("ssn", r"[0-9]-[0-9]{2}-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, "ssn|social|security|tax|passport", always=False),
 )
 REACH, BOOST, LEAST = 40, 0.3, 0.5
@@ -85,7 +98,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """All confirmed matches of one kind, from the pieces between them and their own lengths."""
-    values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
     gaps = F.split(text, kind.pattern, -1)
     start = F.struct(F.lit(0).alias("end"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("spans"))
 
@@ -97,6 +110,9 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         score = F.least(F.lit(1.0), F.lit(kind.score) + known)
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
         fits = _valid(kind.name, match.value) & (F.lit(kind.always) | (score >= LEAST))
+        if kind.head:
+            fits = fits & (begin >= F.coalesce(F.try_element_at(state.spans, F.lit(-1)).end, F.lit(0)))
+            end = begin + kind.head
         return F.struct(end.alias("end"), F.when(fits, F.concat(state.spans, F.array(span))).otherwise(state.spans).alias("spans"))
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
