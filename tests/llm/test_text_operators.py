@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from usagelens.llm import decontamination, language_id, near_duplicates, personal_data, quality_network, repeated_passages
 from usagelens.llm.components import components
@@ -60,6 +61,23 @@ def test_near_duplicates_equal_an_exact_comparison(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_crowded_buckets_lose_no_link(spark):
+    # A long shared template, and pairs that are just similar enough among many that are not.
+    shared, rows, pairs = words(8, 150), [], {}
+    for k in range(120):
+        own = words(100 + k // 2 if k < 40 else 100 + k, 60).split()
+        if k < 40 and k % 2:
+            own[-18:] = words(500 + k, 18).split()
+            pairs[k] = k - 1
+        rows.append((k, f"{shared} {' '.join(own)}", "x"))
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, words=2, block=3).collect()}
+    assert got == {k: pairs.get(k, k) for k in range(120)}
+    sets = near_duplicates.set_table(docs.select(F.col("doc_id").alias("id"), "text"), 2).withColumn("component", F.col("id"))
+    found = {(min(r.a, r.b), max(r.a, r.b)) for r in near_duplicates.pairs_by_rare_shingles(sets, 80).collect()}
+    assert found >= {(a, b) for b, a in pairs.items()} and len(found) < 200
+
+
 def test_signatures_estimate_similarity():
     values = np.arange(3000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     one, two = values[:2000], values[500:2500]  # similarity 0.6

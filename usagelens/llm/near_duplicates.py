@@ -9,7 +9,9 @@ estimates of lower variance than independent hash functions.
 Documents with equal shingle sets form one class, and only one of them is compared.  Classes
 whose signatures agree in a band are candidates.  Links are confirmed on the full shingle
 sets; only pairs that may still join two groups are compared, so a large group of copies
-costs about one comparison per member instead of all pairs.
+costs about one comparison per member instead of all pairs.  What may still be linked in buckets
+too large for that is found by the rarest shingles: two sets can only reach the threshold if they
+share one of those.
 """
 
 from __future__ import annotations
@@ -37,8 +39,10 @@ MARGIN = 0.13
 BINS = 1024
 #: Members of a bucket that are compared in one task at a time.
 BLOCK = 512
-#: Partners in other groups that a member proposes per pass; the last pass compares all of a block.
-PARTNERS = (1, 1, 1, BLOCK)
+#: Passes in which a member proposes one partner in another group; one more pass finds all that is left.
+PASSES = 3
+#: Counters that tell rare shingles from common ones.
+COUNTERS = 1 << 20
 
 
 def shingle_sets(raw: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,11 +154,11 @@ def set_table(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(read, "id long, shingles array<long>")
 
 
-def _best_pairs(threshold: float, most: int):
-    """For every block of a bucket, pairs of different groups in order of estimated similarity.
+def _likely_pairs(threshold: float, best: bool):
+    """For every block of a bucket, pairs of different groups that may reach the threshold.
 
-    Each member proposes its ``most`` most similar partners among other groups.  Pairs whose
-    parities already differ in too many bins for the threshold are left out.
+    With ``best``, each member proposes only its most similar partners among other groups.  Pairs
+    whose parities already differ in too many bins for the threshold are left out.
     """
 
     def block_pairs(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,9 +174,8 @@ def _best_pairs(threshold: float, most: int):
             near = np.flatnonzero(alike[k])
             apart = np.bitwise_count(parity[near] ^ parity[k]).sum(axis=1)
             alike[k, near[apart > (n[near] + n[k]) * (1 - threshold) / (1 + threshold) + 1e-6]] = 0
-        if most < len(ids):
-            cut = np.partition(alike, -most, axis=1)[:, -most][:, None]
-            alike[(alike < cut)] = 0
+        if best:
+            alike[alike < alike.max(axis=1)[:, None]] = 0
         a, b = np.nonzero(alike)
         return ids[a], ids[b], alike[a, b]
 
@@ -210,7 +213,40 @@ def _best_pairs(threshold: float, most: int):
     return pairs
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs a, b of different groups that can reach the threshold (columns id, component, shingles).
+
+    In any one order of all shingles, similar sets share one of their first ones, of which each
+    set has about 100 - ``percent`` in a hundred.  With rare shingles first, few others do.
+    """
+    slots = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("slot")).count().toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[slots["slot"].to_numpy()] = slots["count"].to_numpy()
+    known = sets.sparkSession.sparkContext.broadcast(often)
+
+    def first(batches):
+        for batch in batches:
+            keys, sizes = [np.empty(0, np.int64)], []
+            for own in batch.column("shingles"):
+                values = own.values.to_numpy()
+                order = np.lexsort((values, known.value[values % COUNTERS]))
+                keys.append(values[order[: len(values) + 1 + -percent * len(values) // 100]])
+                sizes.append(len(values))
+            row = np.repeat(np.arange(len(sizes)), [len(x) for x in keys[1:]])
+            columns = [batch.column(c).take(pa.array(row)) for c in ("id", "component")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.array(sizes, np.int64)[row]), pa.array(np.concatenate(keys))], names=["id", "component", "n", "shingle"])
+
+    rare = stored(sets.select("id", "component", "shingles").mapInArrow(first, "id long, component long, n long, shingle long"), "rare-shingles")
+    # Members of a shingle's largest group are only compared with those outside it.
+    main = rare.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    rows = rare.join(main.drop("groups"), "shingle")
+    left, right = (rows.select("shingle", "main", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n")]) for side in "ab")
+    met = left.where("component_a != main").join(right.drop("main"), "shingle")
+    met = met.where("component_a != component_b and (component_b = main or id_a < id_b)")
+    return met.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """One row per document row: its set size and the group it belongs to.
 
     Two documents are linked if their sets of ``words``-word shingles (lower-cased ASCII, split
@@ -218,7 +254,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_shingles``, ``component_id`` (smallest id reachable over links) and ``kept`` (whether the
     row is that document).  A null or wordless text has an empty set and links with nothing.  Ids
     are integers and should be unique; rows that share an id share its group.  Rows without an id
-    are never linked: their component is null and they are kept.
+    are never linked: their component is null and they are kept.  ``block`` is the number of
+    members compared at a time; it does not change the groups.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     signed = stored(signature_table(texts, words), "signatures")
@@ -245,7 +282,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(bands.join(shared, "bucket").join(classes.select("id", "n", "sig", "parity"), "id"), "buckets")
 
     groups, sets = None, None
-    for turn, most in enumerate(PARTNERS):
+    for turn in range(PASSES + 1):
         if groups is None:
             rows = members.withColumn("component", F.col("id"))
         else:
@@ -253,17 +290,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             # Buckets whose members are all in one group have nothing left to link.
             mixed = rows.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
             rows = rows.join(mixed.select("bucket"), "bucket", "left_semi")
-        blocks = F.ceil(F.col("size") / BLOCK)
-        rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit(turn)), blocks))
-        if most == BLOCK:
-            # Members outside a large bucket's main group meet every block of it.
-            main = rows.where(f"size > {BLOCK}").groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", "count").alias("main"))
-            rows = rows.join(main, "bucket", "left").withColumn(
-                "block", F.explode(F.when(F.col("component") != F.col("main"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("block")))
-            )
+        last = turn == PASSES
+        if last:
+            crowded = rows.where(F.col("size") > block).select("id", "component").distinct()
+            rows = rows.where(F.col("size") <= block)
+        rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("size") / block)))
         rows = rows.select("bucket", "block", "id", "component", "n", "sig", "parity").repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-        pairs = rows.mapInArrow(_best_pairs(percent / 100, most), "a long, b long, alike float")
-        if most == 1:
+        pairs = rows.mapInArrow(_likely_pairs(percent / 100, not last), "a long, b long, alike float")
+        if last:
+            pairs = pairs.select("a", "b")
+            crowded = stored(crowded, "crowded")
+            if not crowded.isEmpty():
+                pairs = pairs.unionByName(pairs_by_rare_shingles(crowded.join(sets, "id"), percent))
+        else:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
         pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         if groups is not None and pairs.isEmpty():
