@@ -40,6 +40,16 @@ def test_longest_rule_wins_and_templates_decide_the_rest(spark):
     assert len(got) == len(urls) and url_templates.judge_urls(pages.limit(0), rules).collect() == []
 
 
+def test_templates_are_as_deep_and_wide_as_labels_differ(spark):
+    rules = [("block", f"a.org/2024/05/12/casino/{k}") for k in range(1, 4)] + [("allow", f"a.org/2024/05/12/news/{k}") for k in range(1, 4)]
+    rules += [("block", "b.org/u7/"), ("allow", "b.org/u8/")]
+    urls = [f"http://a.org/2024/05/12/{kind}/{k}" for kind in ("casino", "news") for k in range(10, 100)]
+    urls += [f"http://b.org/u{k}/x{j}" for k in range(1_100) for j in range(4)]
+    got = {r.url: r for r in url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    assert [got[f"http://a.org/2024/05/12/{kind}/77"].verdict for kind in ("casino", "news")] == ["block", "allow"]
+    assert got["http://b.org/u9/x1"].template.startswith("/u9") and len(got) == len(urls)
+
+
 @pytest.mark.parametrize("block_rows", [1 << 16, 50])
 def test_search_equals_full_scores(spark, block_rows):
     rng = np.random.default_rng(0)

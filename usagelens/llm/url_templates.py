@@ -1,6 +1,6 @@
 """URL filtering by rules and by per-host trees of path templates.
 
-The first segments of every path form a tree per host.  Segments that vary from page to page
+The segments of all paths form a tree per host, which grows until no branch has labels to split.  Segments that vary from page to page
 become wildcards, sibling branches whose labelled pages do not differ significantly are merged,
 and a template is rejected if the smoothed share of blocked pages below it is too high.  Pages
 that a rule decides serve as labels.  A template with few labels leans on its parent, a host
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.storage import stored
 
-#: Segments of a path that form the tree; deeper ones do not count.
+#: Levels of every tree; branches with both blocked and allowed pages go on as deep as their paths.
 DEPTH = 3
-#: A parent's segments are variable if there are many and each leads to few pages, or very many.
-MANY, FEW_PAGES, TOO_MANY = 10, 3, 1_000
+#: A parent's segments are variable if there are many and each leads to few pages.
+MANY, FEW_PAGES = 10, 3
 #: Labelled pages that the parent's share counts for.
 WEIGHT = 5.0
 #: Normal deviate from which two branches differ.
@@ -55,11 +55,22 @@ def _generalise(tree: DataFrame, depth: int) -> DataFrame:
     parent, own = ["host", *(f"t{k}" for k in range(1, depth))], f"t{depth}"
     children = tree.where(F.col(own) != "").groupBy(*parent, own).agg(F.sum("pages").alias("pages"))
     spread = children.groupBy(*parent).agg(F.count("*").alias("kinds"), F.sum("pages").alias("under"))
-    varies = (F.col("kinds") > TOO_MANY) | ((F.col("kinds") >= MANY) & (F.col("under") < FEW_PAGES * F.col("kinds")))
+    varies = (F.col("kinds") >= MANY) & (F.col("under") < FEW_PAGES * F.col("kinds"))
     variable = spread.where(varies).select(*parent, F.lit(True).alias("varies"))
     return tree.join(variable, parent, "left").withColumn(own, F.when((F.col(own) != "") & F.col("varies"), "*").otherwise(F.col(own))).drop("varies")
 
 
+def _grow(tree: DataFrame, depth: int) -> DataFrame | None:
+    """Add the segments at ``depth`` of branches that hold both blocked and allowed pages; None if there are none."""
+    parent = ["host", *(f"t{k}" for k in range(1, depth))]
+    mixed = tree.groupBy(*parent).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"), F.max(F.size("parts")).alias("deepest"))
+    mixed = mixed.where(f"bad > 0 and bad < n and deepest >= {depth}").select(*parent, F.lit(True).alias("mixed"))
+    if mixed.isEmpty():
+        return None
+    segment = F.when(F.col("mixed"), F.get("parts", F.lit(depth - 1)))
+    return tree.join(mixed, parent, "left").withColumn(f"t{depth}", F.coalesce(segment, F.lit(""))).drop("mixed")
+
+
 def _purity(tree: DataFrame, depth: int) -> DataFrame:
     """Add the smoothed share of blocked pages of each branch at ``depth``, merged with similar siblings."""
     parent, own = ["host", *(f"t{k}" for k in range(1, depth))], f"t{depth}"
@@ -85,35 +96,35 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], url_col: str
     template.  Urls that are null or have no ``://`` share the template of the empty host.  Input
     columns with the names of new ones are replaced.
     """
-    segments = [f"s{k}" for k in range(1, DEPTH + 1)]
-    new = ["host", "path", "rule", "verdict", "template", "purity", *segments]
+    new = ["host", "path", "rule", "verdict", "template", "purity", "parts"]
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in new]
     host, path = host_and_path(F.col(f"`{url_col}`"))
     rows = pages.select(*kept, host.alias("host"), path.alias("path"))
     rule, verdict = match_rules(F.col("host"), F.col("path"), tuple(rules))
     rows = rows.withColumns({"rule": rule, "verdict": verdict, "parts": F.filter(F.split("path", "/"), lambda x: x != "")})
     # Numbers, with or without a file ending, and long hexadecimal names are ids.
-    for k, name in enumerate(segments):
-        part = F.coalesce(F.get("parts", F.lit(k)), F.lit(""))
-        rows = rows.withColumn(name, F.regexp_replace(part, r"^(?:[0-9]+|[0-9a-fA-F-]{16,})(\.[A-Za-z0-9]+)?$", "*$1"))
-    rows = rows.drop("parts")
+    rows = rows.withColumn("parts", F.transform("parts", lambda x: F.regexp_replace(x, r"^(?:[0-9]+|[0-9a-fA-F-]{16,})(\.[A-Za-z0-9]+)?$", "*$1")))
 
-    counts = rows.groupBy("host", *segments).agg(
+    counts = rows.groupBy("host", "parts").agg(
         F.count("*").alias("pages"),
         F.count("verdict").alias("labelled"),
         F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked"),
     )
-    tree = stored(counts.withColumns({f"t{k}": F.col(f"s{k}") for k in range(1, DEPTH + 1)}), "templates")
+    tree = stored(counts.withColumns({f"t{k}": F.coalesce(F.get("parts", F.lit(k - 1)), F.lit("")) for k in range(1, DEPTH + 1)}), "templates")
     total = tree.agg(F.sum("labelled"), F.sum("blocked")).first()
     for depth in range(1, DEPTH + 1):
         tree = stored(_generalise(tree, depth), "templates")
+    while (grown := _grow(tree, depth + 1)) is not None:
+        depth += 1
+        tree = stored(_generalise(stored(grown, "templates"), depth), "templates")
+    levels = range(1, depth + 1)
     tree = tree.withColumn("purity", F.lit((total[1] or 0) / max(1, total[0] or 0)))
     labels = Window.partitionBy("host")
     tree = tree.withColumn("purity", (F.sum("blocked").over(labels) + WEIGHT * F.col("purity")) / (F.sum("labelled").over(labels) + WEIGHT))
-    for depth in range(1, DEPTH + 1):
+    for depth in levels:
         tree = stored(_purity(tree, depth), "templates")
-    template = F.concat(F.lit("/"), F.array_join(F.filter(F.array(*[F.col(f"t{k}") for k in range(1, DEPTH + 1)]), lambda x: x != ""), "/"))
-    found = tree.select("host", *segments, template.alias("template"), "purity")
-    judged = rows.join(found, ["host", *segments], "left")
+    template = F.concat(F.lit("/"), F.array_join(F.filter(F.array(*[F.col(f"t{k}") for k in levels]), lambda x: x != ""), "/"))
+    found = tree.select("host", "parts", template.alias("template"), "purity")
+    judged = rows.join(found, ["host", "parts"], "left")
     own = F.when(F.col("purity") >= REJECT_AT, "block").otherwise("allow")
-    return judged.withColumn("verdict", F.coalesce("verdict", own)).drop(*segments)
+    return judged.withColumn("verdict", F.coalesce("verdict", own)).drop("parts")
