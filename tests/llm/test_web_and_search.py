@@ -50,6 +50,13 @@ def test_templates_are_as_deep_and_wide_as_labels_differ(spark):
     assert got["http://b.org/u9/x1"].template.startswith("/u9") and len(got) == len(urls)
 
 
+def test_host_shares_need_no_task_per_host(spark):
+    tree = spark.createDataFrame([("a", 3, 3), ("a", 2, 0), ("b", 0, 0)], "host string, labelled long, blocked long")
+    shares = url_templates._host_purity(tree, 0.2)
+    assert sorted((r.host, r.purity) for r in shares.collect()) == [("a", 0.4), ("a", 0.4), ("b", 0.2)]
+    assert "Window" not in shares._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("block_rows", [1 << 16, 50])
 def test_search_equals_full_scores(spark, block_rows):
     rng = np.random.default_rng(0)

@@ -71,6 +71,12 @@ def _grow(tree: DataFrame, depth: int) -> DataFrame | None:
     return tree.join(mixed, parent, "left").withColumn(f"t{depth}", F.coalesce(segment, F.lit(""))).drop("mixed")
 
 
+def _host_purity(tree: DataFrame, overall: float) -> DataFrame:
+    """Add the smoothed share of blocked pages of each host, which leans on that of the whole crawl."""
+    share = (F.sum("blocked") + WEIGHT * F.lit(overall)) / (F.sum("labelled") + WEIGHT)
+    return tree.join(tree.groupBy("host").agg(share.alias("purity")), "host")
+
+
 def _purity(tree: DataFrame, depth: int) -> DataFrame:
     """Add the smoothed share of blocked pages of each branch at ``depth``, merged with similar siblings."""
     parent, own = ["host", *(f"t{k}" for k in range(1, depth))], f"t{depth}"
@@ -118,9 +124,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], url_col: str
         depth += 1
         tree = stored(_generalise(stored(grown, "templates"), depth), "templates")
     levels = range(1, depth + 1)
-    tree = tree.withColumn("purity", F.lit((total[1] or 0) / max(1, total[0] or 0)))
-    labels = Window.partitionBy("host")
-    tree = tree.withColumn("purity", (F.sum("blocked").over(labels) + WEIGHT * F.col("purity")) / (F.sum("labelled").over(labels) + WEIGHT))
+    tree = _host_purity(tree, (total[1] or 0) / max(1, total[0] or 0))
     for depth in levels:
         tree = stored(_purity(tree, depth), "templates")
     template = F.concat(F.lit("/"), F.array_join(F.filter(F.array(*[F.col(f"t{k}") for k in levels]), lambda x: x != ""), "/"))
