@@ -11,6 +11,9 @@ Each module holds one operator with a DataFrame interface:
     repeated_passages   removal of long byte strings that occur more than once
     quality_network     text quality scored by a small byte-level network
     personal_data       detection and redaction of personal data
+    linked_secrets      secrets, and credentials whose parts stand apart
+    orchard_clusters    centroid clustering with Orchard's nearest-centroid search
+    token_alignment     alignment of two tokenizers' tokens of the same texts
 
 ``queries`` applies each of them to the tables of a data folder.  Operators that
 run Python on executors need this package on the executors' PYTHONPATH.

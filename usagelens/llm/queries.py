@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import bit_sliced_search, decontamination, language_id, near_duplicates, personal_data, piece_codec, quality_network, repeated_passages, url_templates, warc_archive
+from usagelens.llm import (
+    bit_sliced_search,
+    decontamination,
+    language_id,
+    linked_secrets,
+    near_duplicates,
+    orchard_clusters,
+    personal_data,
+    piece_codec,
+    quality_network,
+    repeated_passages,
+    token_alignment,
+    url_templates,
+    warc_archive,
+)
 from usagelens.llm.storage import stored
 from usagelens.session import configure, work_dir
 
@@ -48,25 +63,29 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document holds personal data, and how much of each common kind."""
-    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+def _span_digests(found: DataFrame, spans_col: str, base: tuple[str, ...]) -> DataFrame:
+    """Per document the number of spans of each base kind, a hash of these, and all spans as kind:start:end."""
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
 
     def number(kind: str):
-        return F.size(F.filter("personal_data", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter(spans_col, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    base = F.filter("personal_data", lambda x: x.kind.isin("email", "ip", "card", "phone"))
     return found.select(
         "doc_id",
-        *[number(kind) for kind in ("email", "ip", "card", "phone")],
-        F.sha2(listed(base), 256).alias("base_sha256"),
-        listed(F.col("personal_data")).alias("spans"),
+        *[number(kind) for kind in base],
+        F.sha2(listed(F.filter(spans_col, lambda x: x.kind.isin(*base))), 256).alias("base_sha256"),
+        listed(F.col(spans_col)).alias("spans"),
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each common kind."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return _span_digests(found, "personal_data", ("email", "ip", "card", "phone"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by models learned from four fifths of the labelled ones."""
     docs = _table(spark, data_dir, "documents")
@@ -140,3 +159,32 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to fetch: by the longest rule that fits, else by their host's path templates."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return url_templates.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def linked_secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, single ones and the parts of credentials."""
+    found = linked_secrets.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return _span_digests(found, "secrets", ("assign", "access", "hex"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 8 clusters after 10 rounds, with the spread of each cluster and of all."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", orchard_clusters.grid(F.col("embedding"), 64).alias("vector"))
+    start = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = orchard_clusters.cluster(vectors, "vec_id", "vector", k=8, rounds=10, start_order=start)
+    hashes = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    centroid = F.element_at(F.lit(hashes).cast("array<string>"), F.col("cluster") + 1)
+    return orchard_clusters.with_inertia(found).select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        first = token_alignment.ByteLevelTokenizer(file.read())
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        second = token_alignment.PieceTokenizer(file.read())
+    aligned = token_alignment.align(_table(spark, data_dir, "documents").select("doc_id", "text"), first, second)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    weighed = token_alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
