@@ -12,8 +12,10 @@ documents travel in lots, and each lot receives the counts of its own distinct i
 
 from __future__ import annotations
 
-import os
+import json
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,10 +30,14 @@ from usagelens.llm.byte_text import slices, text_bytes
 from usagelens.llm.storage import stored
 
 #: Bytes of text aligned at once; a longer document forms a lot of its own.
-LOT_BYTES = 4 << 20
+LOT_BYTES = 1 << 20
 #: Bytes of text handed to a tokenizer at once.
 CALL_BYTES = 256 << 10
 
+#: How byte-level BPE splits texts into words before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANK = re.compile(r"\s{1000}")
+
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _LINKS = ("link_a", "link_b", "link_times")
 
@@ -44,7 +50,12 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE tokenizer from the text of its JSON file; a space is put before each text."""
+    """A byte-level BPE tokenizer from the text of its JSON file; a space is put before each text.
+
+    Where ids follow the order of merges and words are split by the usual pattern, tiktoken gives
+    the same ids in a fraction of the time.  It can't take very long runs of blanks, so texts that
+    have one, and all texts under other definitions, go through the tokenizers library.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -52,17 +63,32 @@ class ByteLevelTokenizer:
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        spec = json.loads(definition)
+        special = {x["content"]: x["id"] for x in spec["added_tokens"]}
+        ids = spec["model"]["vocab"] | special
         symbols = _byte_of_symbol()
-        entries = {i: token for token, i in self.tokenizer.get_vocab().items()}
-        names = [entries.get(i, "") for i in range(max(entries, default=-1) + 1)]
-        self.token_bytes = pa.array([bytes(symbols[c] for c in x) if all(c in symbols for c in x) else x.encode() for x in names], pa.large_binary())
+        known = {i: x.encode() if x in special else bytes(symbols[c] for c in x) for x, i in ids.items()}
+        self.token_bytes = pa.array([known.get(i, b"") for i in range(max(known) + 1)], pa.large_binary())
+        merges = [x.split(" ") if isinstance(x, str) else x for x in spec["model"]["merges"]]
+        usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        in_order = [ids[a + b] for a, b in merges] == list(range(256, 256 + len(merges)))
+        self.fast = None
+        if in_order and spec["normalizer"] is None and usual.items() <= (spec["pre_tokenizer"] or {}).items():
+            from tiktoken import Encoding
+
+            ranks = {known[i]: i for x, i in ids.items() if x not in special}
+            self.fast = Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def __reduce__(self):
         return ByteLevelTokenizer, (self.definition,)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        return [x.ids for x in self.tokenizer.encode_batch_fast([" " + x for x in texts], add_special_tokens=False)]
+        return [self._encode(" " + x) for x in texts]
+
+    def _encode(self, text: str) -> list[int]:
+        if self.fast and (len(text) < 1_000 or not LONG_BLANK.search(text)):
+            return self.fast.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class PieceTokenizer:
@@ -133,7 +159,13 @@ def overlaps(a: _Side, b: _Side) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([from_a["a"], from_b["a"][once]]), np.concatenate([from_a["b"], from_b["b"][once]])
 
 
-def _group_texts(a: _Side, b: _Side, cuts: np.ndarray, n_docs: int) -> pa.Array:
+@lru_cache(1)
+def _number_texts(n: int) -> pa.Array:
+    """The numbers below n as text, four times: before a comma, a bar, a semicolon and nothing."""
+    return pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(n)], pa.large_string()).view(pa.large_binary())
+
+
+def _group_texts(a: _Side, b: _Side, cuts: np.ndarray, n_docs: int, n_ids: int) -> pa.Array:
     """Every document's groups as ``a1,a2|b1;a3|b2,b3``."""
     key = np.concatenate([2 * np.searchsorted(cuts, a.end), 2 * np.searchsorted(cuts, b.end) + 1])
     order = np.argsort(key, kind="stable")
@@ -141,9 +173,7 @@ def _group_texts(a: _Side, b: _Side, cuts: np.ndarray, n_docs: int) -> pa.Array:
     follows = np.append(np.diff(key), 1)
     after = np.where(follows == 0, 0, np.where(key % 2 == 0, 1, 2))
     after[np.append(np.diff(doc), 1)[: len(doc)] != 0] = 3
-    size = int(ids.max(initial=0)) + 1
-    names = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(size)], pa.large_string())
-    data, ends = _joined(names.view(pa.large_binary()), after * size + ids)
+    data, ends = _joined(_number_texts(n_ids), after * n_ids + ids)
     stops = ends[np.searchsorted(doc, np.arange(n_docs + 1))]
     return pa.LargeStringArray.from_buffers(n_docs, pa.py_buffer(stops.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
 
@@ -171,7 +201,7 @@ def align_texts(texts: pa.Array, first, second) -> dict[str, pa.Array]:
     counts = [np.bincount(x, minlength=n) for x in (a.doc, b.doc, a.doc[np.searchsorted(a.end, cuts)], a.doc[from_a])]
     return {
         **{name: pa.array(x, pa.int64()) for name, x in zip(_COUNTS, counts, strict=True)},
-        "groups": _group_texts(a, b, cuts, n).cast(pa.string()),
+        "groups": _group_texts(a, b, cuts, n, max(len(first.token_bytes), wide)).cast(pa.string()),
         **{name: _lists(x, stops) for name, x in zip(_LINKS, (links % span // wide, links % wide, times), strict=True)},
     }
 
