@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_COLUMNS = ["gender", "age", "user_segment", "region", "is_active"]
@@ -32,6 +32,15 @@ USAGE_TIERS = [
 ]
 
 
+def user_segment() -> Column:
+    """'Premium' for exactly the premium tier, else 'Free' without a trial end date, else 'Trial'."""
+    return (
+        F.when(F.col("subscription_tier") == F.lit("premium"), F.lit("Premium"))
+        .when(F.col("trial_end_date").isNull(), F.lit("Free"))
+        .otherwise(F.lit("Trial"))
+    )
+
+
 def enrich_users(registrations: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Users dimension from registrations: fractional age, tenure and segment.
 
@@ -40,16 +49,11 @@ def enrich_users(registrations: DataFrame, as_of: dt.date | str) -> DataFrame:
     row per registration row; the clock is the ``as_of`` parameter.
     """
     today = F.lit(str(as_of)).cast("date")
-    segment = (
-        F.when(F.col("subscription_tier") == F.lit("premium"), F.lit("Premium"))
-        .when(F.col("trial_end_date").isNull(), F.lit("Free"))
-        .otherwise(F.lit("Trial"))
-    )
     return registrations.select(
         "user_id",
         "gender",
         (F.datediff(today, F.col("birth_date")) / F.lit(365.0)).alias("age"),
-        segment.alias("user_segment"),
+        user_segment().alias("user_segment"),
         "region",
         "join_date",
         "is_active",
@@ -238,26 +242,23 @@ TRACKED = ["gender", "birth_date", "subscription_tier", "trial_end_date", "regio
 def profile_snapshots(registrations: DataFrame, tracked: list[str] | None = None) -> DataFrame:
     """History of profile versions per user (slowly changing dimension, type 2).
 
-    Exact repeats collapse.  Registrations of a user are ordered by join_date;
-    a new version starts whenever a tracked attribute differs from the
-    previous version.  valid_from is the version's join_date and valid_to the
-    next version's (NULL for the current one).  The window per user holds
-    that user's registrations only.
+    A user has at most one version per join_date: of different registrations on one date, or
+    without a date, the largest by its columns counts.  A new version starts whenever a tracked
+    attribute differs from the version before it.  valid_from is the version's join_date and
+    valid_to the next version's; the last one is current, so every user has exactly one.  The
+    window per user holds that user's registration dates only.
     """
     tracked = TRACKED if tracked is None else tracked
-    attrs = F.struct(*[F.col(c) for c in tracked])
-    rows = registrations.select("user_id", "join_date", *tracked).distinct()
-    order = Window.partitionBy("user_id").orderBy(F.col("join_date").asc_nulls_first(), F.col("attrs"))
-    changes = (
-        rows.withColumn("attrs", attrs)
-        .withColumn("prev", F.lag("attrs").over(order))
-        .where(F.col("prev").isNull() | ~F.col("attrs").eqNullSafe(F.col("prev")))
-    )
-    versions = Window.partitionBy("user_id").orderBy(F.col("join_date").asc_nulls_first(), F.col("attrs"))
+    rows = registrations.groupBy("user_id", "join_date").agg(F.max(F.struct(*tracked)).alias("attrs"))
+    order = Window.partitionBy("user_id").orderBy(F.col("join_date").asc_nulls_first())
+    before = F.lag("attrs").over(order)
+    changes = rows.withColumn("changed", before.isNull() | ~F.col("attrs").eqNullSafe(before)).where("changed")
+    following = F.lead(F.struct("join_date")).over(order)
     return changes.select(
         "user_id",
-        F.row_number().over(versions).cast("int").alias("version"),
-        *tracked,
+        F.row_number().over(order).cast("int").alias("version"),
+        "attrs.*",
         F.col("join_date").alias("valid_from"),
-        F.lead("join_date").over(versions).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        following.join_date.alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )

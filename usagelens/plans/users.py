@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.operators import histogram as hist
+from usagelens.operators import profiles as prof
 from usagelens.operators import spans as sp
 from usagelens.operators import users as ops
 from usagelens.operators.users import user_totals
@@ -59,3 +60,8 @@ def user_activity_histogram(spark: SparkSession, data_dir: str, bins: int = 20)
     """Histogram of per-user total events in equal-width bins."""
     totals = user_totals(staged(spark, data_dir))
     return hist.equal_width_histogram(totals, "events", bins, "users")
+
+
+def usage_with_past_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly usage with the user profile that was valid at that hour."""
+    return wall_clock(prof.usage_with_past_profiles(staged(spark, data_dir), table(spark, data_dir, "registrations")))
