@@ -107,3 +107,34 @@ def test_stored_index_gives_the_same_answers(spark, sf0001):
     assert [(r.query_id, r.rank, r.doc_id) for r in sorted(stored, key=key)] == [
         (r.query_id, r.rank, r.doc_id) for r in sorted(fresh, key=key)
     ]
+
+
+def test_index_of_segments_equals_scoring_everything(spark):
+    """Texts are made up: few words, so that many documents tie and terms are common in one segment only."""
+    import datetime as dt
+    import random
+
+    from usagelens.operators import search_index as si
+    from usagelens.plans.search import add_to_index, stored_index
+    from usagelens.session import work_dir
+    from usagelens.sources.versions import VersionedTables
+
+    rng = random.Random(4)
+    words = [f"w{n}" for n in range(40)]
+    texts = [" ".join(rng.choice(words[: 5 + n // 8]) for _ in range(rng.randint(0, 7))) for n in range(300)] + ["rare w1", "", "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [" ".join(rng.choice([*words, "rare", "unknown"]) for _ in range(rng.randint(0, 5))) for _ in range(40)] + ["", "unknown", "rare", "w1 w2"]
+    queries = spark.createDataFrame(list(enumerate(asked)), "query_id long, query_text string")
+    tables = VersionedTables(spark, work_dir(spark, "index"))
+    for n, last in enumerate((100, 200, 400)):
+        # Documents come again with each run and must not count twice.
+        add_to_index(tables, docs.where(F.col("doc_id") < last), dt.datetime(2024, 1, 1 + n))
+        found, needed = si.search(stored_index(tables), queries, k=3)
+        known = docs.where(F.col("doc_id") < last)
+        plain = s.search_events(known, *s.tfidf_index(known), queries, k=3)
+
+        def rows(df):
+            return sorted((r.query_id, r["rank"], r.doc_id, r.text, round(r.squared_distance, 7)) for r in df.collect())
+
+        assert rows(found) == rows(plain)
+        assert needed < sum(segment.postings.count() for segment in stored_index(tables).segments)

@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from usagelens.operators import adoption
 from usagelens.operators import insights as ins
 from usagelens.operators.users import profile_snapshots
 from usagelens.plans.common import profiles, staged, table, wall_clock
+from usagelens.session import work_dir
 
 
 def usage_anomaly_detection(spark: SparkSession, data_dir: str, z_threshold: float = 3.0) -> DataFrame:
@@ -37,3 +39,20 @@ def experiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage and onboarding conversion per experiment variant; users seen in several variants are left out."""
     assigned = ins.sole_variants(table(spark, data_dir, "experiment_assignments")).where("variant is not null")
     return ins.experiment_comparison(staged(spark, data_dir), table(spark, data_dir, "funnel_steps"), assigned, by=("experiment_id",))
+
+
+def feature_adoption_prediction(
+    spark: SparkSession, data_dir: str, as_of=dt.datetime(2024, 3, 1), horizon_days: int = 30, out_dir: str | None = None
+) -> DataFrame:
+    """How likely each user is to start using each feature they have not used yet.
+
+    Predictions are stored in ``out_dir``, with a report beside them of how well they rank what
+    users did afterwards.
+    """
+    out_dir = out_dir or work_dir(spark, "adoption")
+    usage = staged(spark, data_dir)
+    scored = adoption.predict_adoption(usage, table(spark, data_dir, "registrations"), as_of, horizon_days)
+    scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    scored = spark.read.parquet(f"{out_dir}/predictions")
+    adoption.ranking_quality(scored, usage, as_of, horizon_days).write.mode("overwrite").json(f"{out_dir}/quality")
+    return scored

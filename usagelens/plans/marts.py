@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from usagelens.operators import features as feat
 from usagelens.operators import funnels as fun
@@ -17,6 +21,14 @@ from usagelens.sources import read_csv_table
 REQUIRED = ["mart_top_features", "mart_dashboard_overview", "int_user_sessions", "int_feature_popularity", "stg_usage"]
 OPTIONAL = ["int_funnel_conversions"]
 
+SCHEMAS = {
+    "stg_usage": "window_start timestamp, user_id string, feature string, event_count int, source_job string, processed_at timestamp",
+    "int_feature_popularity": "feature string, total_events long, unique_users long, active_days long, avg_events_per_occurrence double, events_per_user double",
+    "int_user_sessions": "user_id string, session_start timestamp, session_end timestamp, feature_count long, total_events long, hourly_periods_active long, session_duration_hours double",
+    "mart_dashboard_overview": "total_unique_users long, total_events long, avg_events_per_user double, avg_features_per_user double, avg_session_duration_hours double",
+    "mart_top_features": "feature string, total_events long, unique_users long, events_per_user double, rank int, percentage_of_total double",
+}
+
 FUNNEL_CONVERSIONS = (
     "funnel_type string, funnel_step string, step_order int, users_at_step long, "
     "users_at_previous_step long, step_conversion_rate double"
@@ -41,35 +53,39 @@ def derive_marts(usage: DataFrame, funnel_steps: DataFrame | None, processed_at=
     return marts
 
 
-def _try_read(spark: SparkSession, folder: str, name: str, fmt: str, schema):
+def _try_read(spark: SparkSession, folder: str, name: str, fmt: str, schema) -> DataFrame | None:
+    """A stored table, or None if its folder is missing.  Any other fault is raised, not hidden."""
     path = f"{folder.rstrip('/')}/{name}"
     try:
-        # A missing Parquet path fails when the read is defined; the CSV reader
-        # has already scanned the files for their headers.
+        # A missing path fails when the read is defined.
         if fmt == "csv":
-            return read_csv_table(spark, path, schema)
+            return read_csv_table(spark, path, T._parse_datatype_string(schema))
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def load_marts(spark: SparkSession, folders: list[tuple[str, str]], usage: DataFrame, funnel_steps: DataFrame | None):
+def load_marts(
+    spark: SparkSession, folders: list[tuple[str, str]], usage: DataFrame | Callable[[], DataFrame], funnel_steps: DataFrame | None
+):
     """The first complete mart set among ``folders``, else marts derived from base tables.
 
     ``folders`` lists (folder, format) pairs in order of preference, format
-    'csv' or 'parquet'.  A folder is used when every required table reads;
-    a missing funnel table becomes an empty table of the right schema.
+    'csv' or 'parquet'.  A folder is used when it holds every required table;
+    a missing funnel table becomes an empty table of the right schema.  Base
+    tables are touched only if no folder is complete; ``usage`` may be a function that reads them.
     Returns (tables, source) with source the chosen folder or 'derived'.
     """
-    derived = derive_marts(usage, funnel_steps)
     for folder, fmt in folders:
-        found = {name: _try_read(spark, folder, name, fmt, derived[name].schema) for name in REQUIRED}
+        found = {name: _try_read(spark, folder, name, fmt, SCHEMAS[name]) for name in REQUIRED}
         if all(df is not None for df in found.values()):
-            empty = spark.createDataFrame([], FUNNEL_CONVERSIONS)
             for name in OPTIONAL:
-                df = _try_read(spark, folder, name, fmt, empty.schema)
-                found[name] = df if df is not None else empty
+                df = _try_read(spark, folder, name, fmt, FUNNEL_CONVERSIONS)
+                found[name] = df if df is not None else spark.createDataFrame([], FUNNEL_CONVERSIONS)
             return found, f"{fmt}:{folder}"
+    derived = derive_marts(usage() if callable(usage) else usage, funnel_steps)
     if "int_funnel_conversions" not in derived:
         derived["int_funnel_conversions"] = spark.createDataFrame([], FUNNEL_CONVERSIONS)
     return derived, "derived"
