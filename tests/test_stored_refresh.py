@@ -127,3 +127,54 @@ def test_every_user_has_one_current_profile(spark):
     rows += [("b", None, None, day(2024, 1, 1), tier, None, None, None) for tier in ("free", "premium")] + [("b", None, None, day(2024, 2, 1), "free", None, None, None)]
     got = sorted((r.user_id, r.version, r.subscription_tier, r.valid_from, r.valid_to, r.is_current) for r in profile_snapshots(spark.createDataFrame(rows, REGISTRATIONS)).collect())
     assert got == [("a", 1, "free", None, None, True), ("b", 1, "premium", day(2024, 1, 1), day(2024, 2, 1), False), ("b", 2, "free", day(2024, 2, 1), None, True)]
+
+
+def test_prediction_beats_popularity(spark, sf001):
+    from usagelens.plans.insights import feature_adoption_prediction
+
+    out = work_dir(spark, "adoption")
+    scored = feature_adoption_prediction(spark, sf001, out_dir=out)
+    assert scored.where("score is null or score < 0 or score > 1").isEmpty()
+    assert scored.groupBy("user_id", "feature").count().where("count > 1").isEmpty()
+    report = spark.read.json(f"{out}/quality").first()
+    assert report.adopted >= 100 and report.model > report.popularity + 0.05
+
+
+def test_prediction_without_earlier_adoptions(spark):
+    from usagelens.operators.adoption import predict_adoption
+
+    usage = [(D1, "a", "x", 1), (D2, "b", "y", 1), (D3, "a", "y", 1)]
+    usage = spark.createDataFrame(usage, "window_start timestamp, user_id string, feature string, event_count int")
+    users = spark.createDataFrame([("a",), ("b",), ("c",)], "user_id string")
+    got = {(r.user_id, r.feature): r.score for r in predict_adoption(usage, users, D3).collect()}
+    assert got.keys() == {("a", "y"), ("b", "x")} and all(0 < x < 1 for x in got.values())
+    assert predict_adoption(usage.limit(0), users, D3).collect() == []
+
+
+def test_one_user_or_hour_lies_in_few_files(spark):
+    from usagelens.sources import cluster_table
+
+    start = dt.datetime(2024, 1, 1)
+    # Made-up events; one account has a third of them, and some lack a user or a time.
+    rows = [("hot" if n % 3 == 0 else None if n % 97 == 0 else f"u{n % 211}", None if n % 89 == 0 else start + dt.timedelta(minutes=n % 7919)) for n in range(12_000)]
+    path = work_dir(spark, "clustered")
+    cluster_table(spark.createDataFrame(rows, "user_id string, timestamp timestamp"), path, "user_id", "timestamp", files=64)
+    got = spark.read.parquet(path).selectExpr("*", "_metadata.file_name as file").toPandas()
+    assert len(got) == len(rows) and 48 <= got.file.nunique() <= 64
+    assert got.file.value_counts().max() <= 3 * len(rows) / got.file.nunique()
+    assert got.groupby("user_id").file.nunique().mean() <= 64 / 3
+    assert got.groupby(got.timestamp.dt.floor("h")).file.nunique().mean() <= 64 / 3
+
+
+def test_stored_marts_load_without_base_tables(spark, busy):
+    from usagelens.operators.usage import hourly_usage
+    from usagelens.plans import jobs, marts
+
+    def unreadable():
+        raise AssertionError("base tables were read")
+
+    folder = work_dir(spark, "marts")
+    steps = spark.createDataFrame([], "funnel_type string, user_id string, funnel_step string, step_order int, timestamp timestamp, feature_name string, workflow_id string")
+    jobs.build_marts(hourly_usage(busy), steps, folder)
+    tables, source = marts.load_marts(spark, [(f"{folder}/none", "csv"), (folder, "parquet")], unreadable, None)
+    assert source.startswith("parquet") and tables["mart_top_features"].count() == 2

@@ -17,12 +17,14 @@ from usagelens.operators import features as feat
 from usagelens.operators import funnels as fun
 from usagelens.operators import spans as sp
 from usagelens.operators import usage as ops
+from usagelens.operators.reach import reach_by_range
 from usagelens.operators.sequences import gap_sessions
 from usagelens.operators.users import enrich_users
 from usagelens.plans.common import PROCESSED_AT, RECENT_AS_OF, USERS_AS_OF, prepare, table, wall_clock
 from usagelens.schemas import PAYLOAD_EVENTS_TEXT, USAGE
-from usagelens.session import work_dir
+from usagelens.session import checkpoint_root, work_dir
 from usagelens.sources import (
+    cluster_table,
     compact_table,
     read_csv_table,
     read_events_json,
@@ -380,6 +382,25 @@ def table_compaction(spark: SparkSession, src: str, dst: str, target_bytes: int
     return wall_clock(spark.read.parquet(dst))
 
 
+def clustered_events_table(spark: SparkSession, data_dir: str, files: int = 64, out_dir: str | None = None) -> DataFrame:
+    """The events rewritten so that one user or one hour lies in few files; ``data_file`` names each row's file."""
+    events = table(spark, data_dir, "app_events")
+    checkpoint_root(spark)
+    out_dir = out_dir or work_dir(spark, "clustered_events")
+    cluster_table(events, out_dir, "user_id", "timestamp", files)
+    return wall_clock(spark.read.schema(events.schema).parquet(out_dir).select("*", F.col("_metadata.file_name").alias("data_file")))
+
+
+def feature_reach_by_range(
+    spark: SparkSession, data_dir: str, first=dt.date(2024, 1, 1), last=dt.date(2024, 3, 31), out_dir: str | None = None
+) -> DataFrame:
+    """A mart with the exact users of every feature for each range of days, ready to look up."""
+    staged = ops.staged_core(ops.stage_usage(table(spark, data_dir, "usage_hourly"), PROCESSED_AT))
+    out_dir = out_dir or work_dir(spark, "feature_reach_by_range")
+    write_parquet(reach_by_range(staged, first, last), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def read_usage_csv(spark: SparkSession, path: str) -> DataFrame:
     """Hourly usage from header CSV files, columns matched by name."""
     prepare(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from usagelens.operators import histogram as hist
 from usagelens.operators import profiles as prof
+from usagelens.operators import reach
 from usagelens.operators import spans as sp
 from usagelens.operators import users as ops
 from usagelens.operators.users import user_totals
@@ -65,3 +66,8 @@ def user_activity_histogram(spark: SparkSession, data_dir: str, bins: int = 20)
 def usage_with_past_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly usage with the user profile that was valid at that hour."""
     return wall_clock(prof.usage_with_past_profiles(staged(spark, data_dir), table(spark, data_dir, "registrations")))
+
+
+def segment_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uptake of each feature per user segment, and how many users remain to be won."""
+    return reach.segment_targets(staged(spark, data_dir), profiles(spark, data_dir))

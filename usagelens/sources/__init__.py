@@ -1,6 +1,7 @@
 """Readers and writers: Parquet tables, header CSV and JSON event files."""
 
 from usagelens.sources.files import (
+    cluster_table,
     compact_table,
     convert_json_to_csv,
     read_csv_table,
@@ -12,6 +13,7 @@ from usagelens.sources.files import (
 from usagelens.sources.tables import read_table, table_path
 
 __all__ = [
+    "cluster_table",
     "compact_table",
     "convert_json_to_csv",
     "read_csv_table",

@@ -211,3 +211,29 @@ def compact_table(spark: SparkSession, src: str, dst: str, target_bytes: int = 1
     n = max(1, math.ceil(total / target_bytes))
     spark.read.parquet(src).repartition(n).write.mode("overwrite").parquet(dst)
     return n
+
+
+def cluster_table(df: DataFrame, path: str, user_col: str, time_col: str, files: int = 64) -> None:
+    """Write a table so that the rows of one user, or of one hour, lie in few of its files.
+
+    Rows are cut into ranges of users, and each range into slices of time.  A range gets files in
+    proportion to its rows, so a very active account is spread over more slices of time instead
+    of filling one file.  Filters on either column then skip most files by their statistics.
+    """
+    ranges = max(1, math.isqrt(files))
+    placed = df.repartitionByRange(ranges, user_col).withColumn("__range", F.spark_partition_id()).checkpoint()
+    micros = F.unix_micros(F.col(time_col))
+    steps = [n / files for n in range(1, files)]
+    # One row per range of users.
+    stats = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(micros, steps, 10_000).alias("times")).orderBy("__range").collect()
+    total, first, edges = sum(r.n for r in stats), 0, []
+    for r in stats:
+        slices = (files - len(stats)) * r.n // total + 1
+        times = r.times or []
+        cuts = sorted({times[round(k * files / slices) - 1] for k in range(1, slices)}) if times else []
+        edges.append((r["__range"], first, cuts))
+        first += len(cuts) + 1
+    table = df.sparkSession.createDataFrame(edges, "__range int, first int, cuts array<long>")
+    later = F.size(F.filter("cuts", lambda c: F.coalesce(micros, F.lit(-(2**62))) > c))
+    target = placed.join(F.broadcast(table), "__range").withColumn("__file", F.col("first") + later)
+    target.repartitionById(max(1, first), F.col("__file")).select(df.columns).write.parquet(path)
