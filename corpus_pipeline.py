@@ -16,15 +16,31 @@ from usagelens.session import configure
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages of the corpus; those without letters or far from all of them go."""
+    """Documents in one of the languages of the corpus; those without letters or far from all of them go.
+
+    Languages are learned from labelled documents.  A corpus without labels is kept as it is.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs
     judged = language_id.identify(docs, language_id.train(docs))
     return judged.where("not rejected").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of every group of near duplicates, that with the smallest id.
+
+    Repeated rows count once.  If different texts share an id, each is judged by itself.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null")
+    if repeated.isEmpty():
+        groups = near_duplicates.near_duplicates(docs)
+        return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    known = docs.join(repeated, "doc_id", "left")
+    keyed = known.withColumn("row_key", F.when(F.col("rows") > 1, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
+    groups = near_duplicates.near_duplicates(keyed, "row_key")
+    kept = keyed.join(groups.where("not kept").select("row_key"), "row_key", "left_anti")
+    once = kept.where("rows > 1").dropDuplicates(["row_key"])
+    return kept.where("rows is null").unionByName(once).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

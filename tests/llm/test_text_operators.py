@@ -1,6 +1,7 @@
 """Operators on documents, on small tables made up for these tests."""
 
 import collections
+import itertools
 import hashlib
 import re
 
@@ -73,9 +74,24 @@ def test_crowded_buckets_lose_no_link(spark):
     docs = spark.createDataFrame(rows, DOCS)
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, words=2, block=3).collect()}
     assert got == {k: pairs.get(k, k) for k in range(120)}
-    sets = near_duplicates.set_table(docs.select(F.col("doc_id").alias("id"), "text"), 2).withColumn("component", F.col("id"))
-    found = {(min(r.a, r.b), max(r.a, r.b)) for r in near_duplicates.pairs_by_rare_shingles(sets, 80).collect()}
-    assert found >= {(a, b) for b, a in pairs.items()} and len(found) < 200
+
+
+def test_a_crowd_of_near_copies_returns_fewer_links_than_members():
+    rng = np.random.default_rng(0)
+    base = np.arange(300)
+    sets = [np.unique(np.concatenate([np.delete(base, rng.integers(0, 300, n % 60)), 1_000 * k + np.arange(n % 40)])) for k, n in enumerate(range(1, 201))]
+    edges = np.cumsum([0, *map(len, sets)])
+    ids = np.arange(200)
+    found = near_duplicates.group_links(ids, np.ones(200, bool), edges, np.concatenate(sets), 80)
+    group = {i: i for i in ids}
+    for a, b in itertools.combinations(ids, 2):
+        if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b])) and group[a] != group[b]:
+            group = {i: group[a] if g == group[b] else g for i, g in group.items()}
+    joined = {i: i for i in ids}
+    for a, b in found:
+        joined = {i: joined[a] if g == joined[b] else g for i, g in joined.items()}
+    assert len(found) == 200 - len(set(group.values())) < 200
+    assert {frozenset(i for i in ids if group[i] == g) for g in group.values()} == {frozenset(i for i in ids if joined[i] == g) for g in joined.values()}
 
 
 def test_signatures_estimate_similarity():

@@ -153,18 +153,26 @@ def search_block(ids: np.ndarray, least: int, slices: np.ndarray, query_id: int,
     return ids[best], value + shift
 
 
+def spark_cores(df: DataFrame) -> int:
+    """Tasks the session runs side by side."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def top_k(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int = 20) -> DataFrame:
     """The k rows of the index with the highest inner product for every query.
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller id, and a query
-    never finds its own id.  Queries have unique ids and as many components as the index.
+    never finds its own id.  Queries have unique ids and as many components as the index.  An
+    empty index or no queries give no rows.
     """
     asked = queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
     asked = asked.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
     blocks = [r.block for r in index.select("block").collect()]
-    parts = max(1, math.ceil(asked.count() / QUERY_ROWS))
+    count = asked.count()
+    parts = max(1, math.ceil(count / QUERY_ROWS), min(count // 16, spark_cores(asked) // max(1, len(blocks))))
     groups = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    met = groups.withColumn("block", F.explode(F.lit(blocks).cast("array<int>"))).repartition(len(blocks) * parts, "part", "block").join(index, "block")
+    # Dealt out after the join, so that all cores search even a single block.
+    met = groups.withColumn("block", F.explode(F.lit(blocks).cast("array<int>"))).join(index, "block").repartition(max(1, len(blocks) * parts), "part", "block")
 
     def search(batches):
         for batch in batches:

@@ -7,6 +7,7 @@ or letters in it may be.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,10 @@ KINDS = (
     Kind("ssn", r"[0-9]-[0-9]{2}-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, "ssn|social|security|tax|passport", always=False),
 )
 REACH, BOOST, LEAST = 40, 0.3, 0.5
+#: Characters of the parts that a text is cut into, so that a span is reached without reading from the start.
+CHUNK = 4096
+#: Matches placed together before their groups are joined.
+GROUP = 256
 
 
 def _digits(value: Column) -> Column:
@@ -96,28 +101,52 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out a single time, though nested functions refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
-    """All confirmed matches of one kind, from the pieces between them and their own lengths."""
+    """All confirmed matches of one kind, from the pieces between them and their own lengths.
+
+    Matches are placed in groups, each from its own start, and the groups then one after the
+    other.  The context of a match comes from the pieces beside it.  So the time for a text grows
+    little faster than its length, however many matches it holds.
+    """
     values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
     gaps = F.split(text, kind.pattern, -1)
-    start = F.struct(F.lit(0).alias("end"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("spans"))
+    none = F.expr(f"cast(array() as array<{_SPAN}>)")
+    start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
 
     def add(state: Column, match: Column) -> Column:
         begin = state.end + F.length(match.gap)
         end = begin + F.length(match.value)
-        near = F.substring(text, F.greatest(begin - REACH, F.lit(0)) + 1, end - begin + 2 * REACH)
+        near = F.concat(F.right(match.gap, F.lit(REACH)), match.value, F.left(match.after, F.lit(REACH)))
         known = F.when(near.rlike(rf"(?i)(?<![a-z])(?:{kind.context})"), BOOST).otherwise(0.0)
         score = F.least(F.lit(1.0), F.lit(kind.score) + known)
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
         fits = _valid(kind.name, match.value) & (F.lit(kind.always) | (score >= LEAST))
         if kind.head:
-            fits = fits & (begin >= F.coalesce(F.try_element_at(state.spans, F.lit(-1)).end, F.lit(0)))
             end = begin + kind.head
         return F.struct(end.alias("end"), F.when(fits, F.concat(state.spans, F.array(span))).otherwise(state.spans).alias("spans"))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    found = F.aggregate(pairs, start, add, lambda state: state.spans)
-    return F.when(text.rlike(kind.probe), found).otherwise(F.expr(f"cast(array() as array<{_SPAN}>)"))
+    def shift(by: Column):
+        return lambda x: F.struct((x.start + by).alias("start"), x.rank.alias("rank"), (x.end + by).alias("end"), x.kind.alias("kind"), x.score.alias("score"))
+
+    def append(state: Column, group: Column) -> Column:
+        return F.struct((state.end + group.end).alias("end"), F.concat(state.groups, F.array(F.transform(group.spans, shift(state.end)))).alias("groups"))
+
+    after = F.slice(gaps, 2, F.size(values))
+    pairs = F.zip_with(F.arrays_zip(F.slice(gaps, 1, F.size(values)).alias("gap"), after.alias("after")), values, lambda g, v: F.struct(g["gap"].alias("gap"), g["after"].alias("after"), v.alias("value")))
+    groups = _once(
+        pairs,
+        lambda p: F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / GROUP).cast("int")), lambda n: F.aggregate(F.slice(p, n * GROUP + 1, F.lit(GROUP)), start, add)),
+    )
+    first = F.struct(F.lit(0).alias("end"), F.expr(f"cast(array() as array<array<{_SPAN}>>)").alias("groups"))
+    found = F.flatten(F.aggregate(groups, first, append, lambda state: state.groups))
+    if kind.head:  # a value may begin inside one that counts
+        found = F.aggregate(found, none, lambda kept, x: F.when(x.start >= F.coalesce(F.try_element_at(kept, F.lit(-1)).end, F.lit(0)), F.concat(kept, F.array(x))).otherwise(kept))
+    return F.when(text.rlike(kind.probe), found).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", into: str = "personal_data") -> DataFrame:
@@ -132,6 +161,26 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", into: str = "per
     return docs.withColumn(into, F.array_sort(F.concat(*found)))
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted spans, with each run of overlapping ones as one that has the first one's kind.
+
+    Spans are taken in groups; the last one of a group stays open for the next.
+    """
+
+    def add(done: Column, x: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last.start.alias("start"), last.rank.alias("rank"), F.greatest(last.end, x.end).alias("end"), last.kind.alias("kind"), last.score.alias("score"))
+        return F.when(last.end > x.start, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(x)))
+
+    def group(state: Column, n: Column) -> Column:
+        joined = F.aggregate(F.slice(spans, n * GROUP + 1, F.lit(GROUP)), state.open, add)
+        return _once(joined, lambda x: F.struct(F.slice(x, -1, 1).alias("open"), F.concat(state.done, F.array(F.slice(x, 1, F.greatest(F.size(x) - 1, F.lit(0))))).alias("done")))
+
+    first = F.struct(F.slice(spans, 1, 1).alias("open"), F.expr(f"cast(array() as array<array<{_SPAN}>>)").alias("done"))
+    groups = F.sequence(F.lit(0), F.floor(F.size(spans) / GROUP).cast("int"))
+    return F.aggregate(groups, first, group, lambda state: F.flatten(F.concat(state.done, F.array(state.open))))
+
+
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with every span replaced by its kind in brackets, such as ``[EMAIL]``.
 
@@ -140,16 +189,22 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     spans = "__personal_data"
     found = find_personal_data(docs, text_col, spans)
-    merged = F.expr(
-        f"""aggregate({spans}, cast(array() as array<{_SPAN}>), (a, x) ->
-            case when size(a) > 0 and element_at(a, -1).end > x.start
-            then concat(slice(a, 1, size(a) - 1), array(named_struct('start', element_at(a, -1).start, 'rank', element_at(a, -1).rank,
-                'end', greatest(element_at(a, -1).end, x.end), 'kind', element_at(a, -1).kind, 'score', element_at(a, -1).score)))
-            else concat(a, array(x)) end)"""
-    )
-    text = f"`{text_col}`"
-    pieces = f"""concat(array_join(transform({spans}, (x, i) -> concat(
-            substring({text}, if(i = 0, 0, element_at({spans}, i).end) + 1, x.start - if(i = 0, 0, element_at({spans}, i).end)),
-            '[', upper(x.kind), ']')), ''), substring({text}, element_at({spans}, -1).end + 1))"""
+    merged = _merged(F.col(spans))
     clean = found.withColumn(spans, merged)
-    return clean.withColumn(text_col, F.expr(f"case when size({spans}) = 0 then {text} else {pieces} end")).drop(spans)
+    text, found_spans = F.col(f"`{text_col}`"), F.col(spans)
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / CHUNK).cast("int")), lambda n: F.substring(text, n * CHUNK + 1, F.lit(CHUNK)))
+
+    def pieces(cut: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            near = F.array_join(F.slice(cut, first + 1, F.floor(end / CHUNK).cast("int") - first + 1), "")
+            return F.substring(near, start - first * CHUNK + 1, end - start)
+
+        def piece(x: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.try_element_at(found_spans, F.greatest(i, F.lit(1))).end).otherwise(0)
+            return F.concat(between(before, x.start), F.lit("["), F.upper(x.kind), F.lit("]"))
+
+        rest = between(F.try_element_at(found_spans, F.lit(-1)).end, F.length(text))
+        return F.concat(F.array_join(F.transform(found_spans, piece), ""), rest)
+
+    return clean.withColumn(text_col, F.when(F.size(spans) == 0, text).otherwise(_once(chunks, pieces))).drop(spans)
