@@ -7,11 +7,12 @@ are taken, which for long texts is after one or two rounds, and the correlated r
 estimates of lower variance than independent hash functions.
 
 Documents with equal shingle sets form one class, and only one of them is compared.  Classes
-whose signatures agree in a band are candidates.  Links are confirmed on the full shingle
-sets; only pairs that may still join two groups are compared, so a large group of copies
-costs about one comparison per member instead of all pairs.  What may still be linked in buckets
-too large for that is found by the rarest shingles: two sets can only reach the threshold if they
-share one of those.
+whose signatures agree in a band meet in a bucket; of buckets with the same members one is kept.
+Full shingle sets are compared where a bucket is held, and what leaves the task are links that
+join two groups there, fewer than the members, however many pairs are alike.  First every class
+goes to its largest bucket only, which joins nearly all there is to join; crowded buckets are cut
+into blocks, and a few rounds mix these anew.  A last round takes all buckets whose members are
+still in several groups, and compares those outside the main group with all others.
 """
 
 from __future__ import annotations
@@ -33,16 +34,12 @@ WORD_BYTES[9:14] = WORD_BYTES[32] = False
 SLOTS = 163
 #: At a similarity of 0.8, 32 bands of 5 slots miss a pair with probability 4e-6.
 BANDS, ROWS = 32, 5
-#: An estimate this far below the threshold is over four standard deviations away.
-MARGIN = 0.13
-#: Bins of the parity sketch, which bounds the difference of two sets from below.
-BINS = 1024
-#: Members of a bucket that are compared in one task at a time.
-BLOCK = 512
-#: Passes in which a member proposes one partner in another group; one more pass finds all that is left.
-PASSES = 3
-#: Counters that tell rare shingles from common ones.
-COUNTERS = 1 << 20
+#: Members of a bucket, and shingles of all of them, that are compared at a time.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
+#: Rounds in the largest buckets, each with other blocks, before the last one.
+ROUNDS = 3
+#: Bits of the filter that spares most texts without candidates a second reading.
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(raw: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,25 +96,13 @@ def signatures(values: np.ndarray, edges: np.ndarray, slots: int = SLOTS) -> np.
     return (table.reshape(n, slots) & np.uint64(255)).astype(np.uint8)
 
 
-def parities(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """For each set, one bit per bin: whether an odd number of its values falls into it.
-
-    Two sets differ in at least as many values as their sketches differ in bits.
-    """
-    n = len(edges) - 1
-    owner = np.repeat(np.arange(n), np.diff(edges))
-    place = owner * BINS + ((values >> np.uint64(20)) % np.uint64(BINS)).astype(np.int64)
-    odd = np.bincount(place, minlength=n * BINS).reshape(n, BINS) & 1
-    return np.packbits(odd.astype(bool), axis=1)
-
-
 def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
     return (total[edges[1:]] - total[edges[:-1]]).view(np.int64)
 
 
 def signature_table(docs: DataFrame, size: int) -> DataFrame:
-    """Per document (columns id, text): set size, a 128-bit fingerprint of the set, its signature and its parities."""
+    """Per document (columns id, text): set size, a 128-bit fingerprint of the set, and its signature."""
 
     def sign(batches):
         for batch in batches:
@@ -132,19 +117,31 @@ def signature_table(docs: DataFrame, size: int) -> DataFrame:
                         pa.array(_sums(mix(values), edges)),
                         pa.array(_sums(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)), edges)),
                         pa.array([x.tobytes() for x in sig], pa.binary()),
-                        pa.array([x.tobytes() for x in parities(values, edges)], pa.binary()),
                     ],
-                    names=["id", "n", "f1", "f2", "sig", "parity"],
+                    names=["id", "n", "f1", "f2", "sig"],
                 )
 
-    return docs.mapInArrow(sign, "id long, n long, f1 long, f2 long, sig binary, parity binary")
+    return docs.mapInArrow(sign, "id long, n long, f1 long, f2 long, sig binary")
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits with the remainders of all ids; its size does not grow with them."""
+    slot = F.pmod("id", F.lit(FILTER_BITS))
+    parts = ids.groupBy(F.floor(slot / 32768).alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits")).toArrow()
+    bitmap = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    if len(parts):
+        bitmap[parts["part"].to_numpy()] = np.frombuffer(b"".join(parts["bits"].to_pylist()), np.uint8).reshape(-1, 4096)
+    return bitmap.reshape(-1)
 
 
-def set_table(docs: DataFrame, size: int) -> DataFrame:
-    """Per document (columns id, text): the full set of shingle hashes."""
+def set_table(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
+    """The full sets of shingle hashes (columns id, text) of documents that pass a filter of ids."""
+    known = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def read(batches):
         for batch in batches:
+            slot = batch.column(0).fill_null(0).to_numpy() % FILTER_BITS
+            batch = batch.filter(pa.array(known.value[slot >> 3] >> (slot & 7) & 1 == 1))
             raw, ends = text_bytes(batch.column(1))
             for a, b in slices(ends):
                 values, edges = shingle_sets(raw[ends[a] : ends[b]], ends[a : b + 1] - ends[a], size)
@@ -154,96 +151,85 @@ def set_table(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(read, "id long, shingles array<long>")
 
 
-def _likely_pairs(threshold: float, best: bool):
-    """For every block of a bucket, pairs of different groups that may reach the threshold.
+def group_links(component: np.ndarray, asks: np.ndarray, edges: np.ndarray, values: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join the groups of one block: pairs of components, fewer than there are components.
 
-    With ``best``, each member proposes only its most similar partners among other groups.  Pairs
-    whose parities already differ in too many bins for the threshold are left out.
+    Members marked in ``asks`` are compared with all others, on their whole sets.  An index from
+    shingles to members counts one member's common shingles with all others at once.
     """
+    names, label = np.unique(component, return_inverse=True)
+    found: list[tuple[int, int]] = []
+    if len(names) < 2:
+        return found
+    sizes, m = np.diff(edges), len(component)
+    code = np.unique(values, return_inverse=True)[1]
+    owner = np.repeat(np.arange(m), sizes)[np.argsort(code, kind="stable")]
+    count = np.bincount(code)
+    first = np.cumsum(count) - count
+    for k in np.flatnonzero(asks):
+        own = code[edges[k] : edges[k + 1]]
+        n = count[own]
+        place = np.arange(n.sum()) + np.repeat(first[own] - np.cumsum(n) + n, n)
+        met = np.bincount(owner[place], minlength=m)
+        near = (100 * met >= percent * (sizes[k] + sizes - met)) & (label != label[k])
+        for other in np.unique(label[near]):
+            found.append((int(component[k]), int(component[np.argmax(label == other)])))
+            label[label == other] = label[k]
+        if (label == label[0]).all():
+            break
+    return found
 
-    def block_pairs(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, group, sig, parity, n = rows
-        alike = np.empty((len(ids), len(ids)), np.float32)
-        for k in range(len(ids)):
-            alike[k] = np.count_nonzero(sig == sig[k], axis=1)
-        alike /= sig.shape[1]
-        fits = np.minimum(n[:, None], n) >= threshold * np.maximum(n[:, None], n) - 1e-9
-        alike[~fits | (group[:, None] == group) | (alike < threshold - MARGIN)] = 0
-        # Sets a and b reach the threshold t only if they differ in at most (|a| + |b|) (1 - t) / (1 + t) values.
-        for k in np.flatnonzero(alike.any(axis=1)):
-            near = np.flatnonzero(alike[k])
-            apart = np.bitwise_count(parity[near] ^ parity[k]).sum(axis=1)
-            alike[k, near[apart > (n[near] + n[k]) * (1 - threshold) / (1 + threshold) + 1e-6]] = 0
-        if best:
-            alike[alike < alike.max(axis=1)[:, None]] = 0
-        a, b = np.nonzero(alike)
-        return ids[a], ids[b], alike[a, b]
-
-    def pairs(batches):
-        held: list[pa.RecordBatch] = []
-
-        def emit(batch: pa.RecordBatch):
-            key = np.stack([batch.column(c).to_numpy() for c in ("bucket", "block")])
-            cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
-            ids, group, n = (batch.column(c).to_numpy() for c in ("id", "component", "n"))
-            sig = np.frombuffer(b"".join(batch.column("sig").to_pylist()), np.uint8).reshape(len(ids), -1)
-            parity = np.frombuffer(b"".join(batch.column("parity").to_pylist()), np.uint64).reshape(len(ids), -1)
-            out = []
-            for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-                if b - a > 1 and (group[a:b] != group[a]).any():
-                    out.append(block_pairs((ids[a:b], group[a:b], sig[a:b], parity[a:b], n[a:b])))
-            if out:
-                a, b, alike = (np.concatenate(x) for x in zip(*out, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(alike)], names=["a", "b", "alike"])
 
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            # The last block of a batch may go on in the next one.
-            key = np.stack([batch.column(c).to_numpy() for c in ("bucket", "block")])
-            tail = int(np.flatnonzero(np.append(True, (key[:, 1:] != key[:, :-1]).any(axis=0)))[-1])
-            if held and tail == 0 and (held[-1].column("bucket")[0], held[-1].column("block")[0]) == (batch.column("bucket")[0], batch.column("block")[0]):
-                held.append(batch)
-                continue
-            yield from emit(pa.Table.from_batches([*held, batch[:tail]]).combine_chunks().to_batches()[0]) if held or tail else ()
-            held = [batch[tail:]]
-        if held:
-            yield from emit(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
-
-    return pairs
-
-
-def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs a, b of different groups that can reach the threshold (columns id, component, shingles).
-
-    In any one order of all shingles, similar sets share one of their first ones, of which each
-    set has about 100 - ``percent`` in a hundred.  With rare shingles first, few others do.
+def _whole_blocks(batches):
+    """The rows of batches sorted by block, in tables that end where a block ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        block = batch.column("block").to_numpy()
+        last = int(np.searchsorted(block, block[-1]))  # the last block may go on in the next batch
+        if held and (last or held[-1].column("block")[0].as_py() != block[0]):
+            yield pa.Table.from_batches([*held, batch[:last]])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch[:last]])
+        held.append(batch[last:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups that meet in each block; ``rows`` are (block, id, component, asks)."""
+
+    def compare(batches):
+        for table in _whole_blocks(batches):
+            block, component, asks = (table[c].to_numpy() for c in ("block", "component", "asks"))
+            shingles = table["shingles"].combine_chunks()
+            values, edges = shingles.values.to_numpy(), shingles.offsets.to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+            found = []
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                found += group_links(component[a:b], asks[a:b], edges[a : b + 1] - edges[a], values[edges[a] : edges[b]], percent)
+            yield pa.RecordBatch.from_arrays([pa.array([x[n] for x in found], pa.int64()) for n in (0, 1)], names=["a", "b"])
+
+    placed = rows.join(sets, "id").select("block", "component", "asks", "shingles").repartition("block").sortWithinPartitions("block")
+    return placed.mapInArrow(compare, "a long, b long")
+
+
+def _across_blocks(rows: DataFrame) -> DataFrame:
+    """Blocks in which every member outside its bucket's main group meets all members of the bucket.
+
+    Outsiders are dealt to rows of cells and all members to columns; a cell compares its
+    outsiders with the members of its column.
     """
-    slots = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("slot")).count().toArrow()
-    often = np.zeros(COUNTERS, np.int64)
-    often[slots["slot"].to_numpy()] = slots["count"].to_numpy()
-    known = sets.sparkSession.sparkContext.broadcast(often)
-
-    def first(batches):
-        for batch in batches:
-            keys, sizes = [np.empty(0, np.int64)], []
-            for own in batch.column("shingles"):
-                values = own.values.to_numpy()
-                order = np.lexsort((values, known.value[values % COUNTERS]))
-                keys.append(values[order[: len(values) + 1 + -percent * len(values) // 100]])
-                sizes.append(len(values))
-            row = np.repeat(np.arange(len(sizes)), [len(x) for x in keys[1:]])
-            columns = [batch.column(c).take(pa.array(row)) for c in ("id", "component")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.array(sizes, np.int64)[row]), pa.array(np.concatenate(keys))], names=["id", "component", "n", "shingle"])
-
-    rare = stored(sets.select("id", "component", "shingles").mapInArrow(first, "id long, component long, n long, shingle long"), "rare-shingles")
-    # Members of a shingle's largest group are only compared with those outside it.
-    main = rare.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    rows = rare.join(main.drop("groups"), "shingle")
-    left, right = (rows.select("shingle", "main", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n")]) for side in "ab")
-    met = left.where("component_a != main").join(right.drop("main"), "shingle")
-    met = met.where("component_a != component_b and (component_b = main or id_a < id_b)")
-    return met.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    counts = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    main = counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("others"), F.sum("n").alias("all"))
+    lines = F.ceil(F.col("blocks") * F.col("others") / F.col("all"))
+    dealt = rows.join(main, "bucket").withColumn("lines", lines)
+    line, column = F.pmod(F.xxhash64("id", F.lit("line")), "lines"), F.pmod(F.xxhash64("id", F.lit("column")), "blocks")
+    met = dealt.select("bucket", "id", "component", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("lines") - 1)).alias("line"), column.alias("column"))
+    asking = dealt.where("component != main").select("bucket", "id", "component", F.lit(True).alias("asks"), line.alias("line"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("column"))
+    return met.unionByName(asking).select(F.xxhash64("bucket", "line", "column").alias("block"), "id", "component", "asks")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
@@ -259,75 +245,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     signed = stored(signature_table(texts, words), "signatures")
-    # Equal sets have equal signatures and parities.
-    classes = (
-        signed.where("n > 0 and id is not null")
-        .groupBy("n", "f1", "f2")
-        .agg(F.first("sig").alias("sig"), F.first("parity").alias("parity"), F.min("id").alias("id"))
-    )
+    # Equal sets have equal signatures.
+    classes = signed.where("n > 0 and id is not null").groupBy("n", "f1", "f2").agg(F.first("sig").alias("sig"), F.min("id").alias("id"))
     classes = stored(classes, "classes")
 
-    bands = classes.select(
-        "id",
-        F.explode(
-            F.array(
-                *[
-                    F.xxhash64(F.lit(k), F.substring("sig", k * ROWS + 1, ROWS))
-                    for k in range(BANDS)
-                ]
-            )
-        ).alias("bucket"),
-    )
+    band = [F.xxhash64(F.lit(k), F.substring("sig", k * ROWS + 1, ROWS)) for k in range(BANDS)]
+    bands = classes.select("id", F.explode(F.array(*band)).alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(bands.join(shared, "bucket").join(classes.select("id", "n", "sig", "parity"), "id"), "buckets")
-
-    groups, sets = None, None
-    for turn in range(PASSES + 1):
-        if groups is None:
-            rows = members.withColumn("component", F.col("id"))
-        else:
-            rows = members.join(groups, members.id == groups.node, "left").withColumn("component", F.coalesce("component", "id")).drop("node")
-            # Buckets whose members are all in one group have nothing left to link.
-            mixed = rows.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-            rows = rows.join(mixed.select("bucket"), "bucket", "left_semi")
-        last = turn == PASSES
-        if last:
-            crowded = rows.where(F.col("size") > block).select("id", "component").distinct()
-            rows = rows.where(F.col("size") <= block)
-        rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("size") / block)))
-        rows = rows.select("bucket", "block", "id", "component", "n", "sig", "parity").repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-        pairs = rows.mapInArrow(_likely_pairs(percent / 100, not last), "a long, b long, alike float")
-        if last:
-            pairs = pairs.select("a", "b")
-            crowded = stored(crowded, "crowded")
-            if not crowded.isEmpty():
-                pairs = pairs.unionByName(pairs_by_rare_shingles(crowded.join(sets, "id"), percent))
-        else:
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
-        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        if groups is not None and pairs.isEmpty():
+    members = stored(bands.join(shared, "bucket").join(classes.select("id", "n"), "id"), "shared-buckets")
+    alike = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"x{k}") for k in (1, 2)]
+    buckets = members.groupBy("bucket", "size").agg(F.sum("n").alias("total"), *alike)
+    buckets = buckets.groupBy("size", "total", "x1", "x2").agg(F.min("bucket").alias("bucket"))
+    blocks = F.ceil(F.greatest(F.col("size") / block, F.col("total") / BLOCK_SHINGLES)).alias("blocks")
+    members = stored(members.select("id", "bucket").join(buckets.select("bucket", "size", blocks), "bucket"), "buckets")
+    sets = stored(set_table(texts, words, id_filter(members)), "sets")
+
+    groups = stored(members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct(), "groups")
+
+    def open_buckets(members: DataFrame) -> DataFrame:
+        """Members, with their groups, of buckets that hold more than one group."""
+        rows = members.join(groups.withColumnRenamed("node", "id"), "id")
+        mixed = rows.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+        return stored(rows.join(mixed.select("bucket"), "bucket", "left_semi"), "open-buckets")
+
+    largest = members.groupBy("id").agg(F.max(F.struct("size", "bucket", "blocks")).alias("b")).select("id", "b.bucket", "b.blocks")
+    for turn in range(ROUNDS + 1):
+        # Buckets held as one block have been compared in the first round.
+        rows = open_buckets(members if turn == ROUNDS else largest.where("blocks > 1") if turn else largest)
+        if rows.isEmpty():
             continue
-        if sets is None:
-            used = members.select("id").distinct()
-            sets = stored(set_table(texts.join(used, "id", "left_semi"), words), "sets")
-        left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
-        met = F.size(F.array_intersect("sa", "sb")).cast("long")
-        links = (
-            pairs.join(left, "a")
-            .join(right, "b")
-            .where(100 * met >= percent * (F.size("sa") + F.size("sb") - met))
-            .select("a", "b")
-        )
-        if groups is None:
-            groups = components(links)
-            continue
-        # Later links only join groups, so groups stand for their members.
-        for side in "ab":
-            own = groups.select(F.col("node").alias(side), F.col("component").alias("own"))
-            links = links.join(own, side, "left").withColumn(side, F.coalesce("own", side)).drop("own")
-        joined = components(links)
+        if turn < ROUNDS:
+            cut = F.xxhash64("bucket", F.pmod(F.xxhash64("id", F.lit(turn)), "blocks"))
+            rows = rows.select(cut.alias("block"), "id", "component", F.lit(True).alias("asks"))
+        else:
+            rows = _across_blocks(rows)
+        joined = components(_links(rows, sets, percent))
+        # Links join groups, so groups stand for their members.
         moved = groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("own")), "component", "left")
-        groups = stored(moved.select("node", F.coalesce("own", "component").alias("component")).unionByName(joined), "groups")
+        groups = stored(moved.select("node", F.coalesce("own", "component").alias("component")), "groups")
 
     found = signed.join(classes.select("n", "f1", "f2", F.col("id").alias("class_id")), ["n", "f1", "f2"], "left")
     found = found.join(groups, found.class_id == groups.node, "left")
