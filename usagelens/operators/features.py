@@ -16,11 +16,15 @@ from usagelens.session import checkpoint_root
 
 def feature_popularity(staged: DataFrame) -> DataFrame:
     """Per feature: total events, distinct users, active days, mean hourly count, events per user."""
-    agg = staged.groupBy("feature").agg(
-        F.sum("event_count").cast("long").alias("total_events"),
+    # Distinct counts multiply rows, so hours are summed per user and day first.
+    daily = staged.groupBy("feature", "user_id", utc_date(F.col("window_start")).alias("day")).agg(
+        F.sum("event_count").cast("long").alias("events"), F.count("event_count").alias("hours")
+    )
+    agg = daily.groupBy("feature").agg(
+        F.sum("events").alias("total_events"),
         F.countDistinct("user_id").alias("unique_users"),
-        F.countDistinct(utc_date(F.col("window_start"))).alias("active_days"),
-        F.avg("event_count").cast("double").alias("avg_events_per_occurrence"),
+        F.countDistinct("day").alias("active_days"),
+        (F.sum("events") / F.sum("hours")).alias("avg_events_per_occurrence"),
     )
     return agg.withColumn(
         "events_per_user", half_up_ratio(F.col("total_events"), F.col("unique_users"))

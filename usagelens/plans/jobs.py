@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,18 +238,33 @@ def write_hours(events: DataFrame, table_dir: str, mode: str, dynamic: bool = Tr
     write_partitioned(keyed, table_dir, ["hour"], mode=mode, dynamic=dynamic)
 
 
+def on_dates(time: Column, dates: list[dt.date]) -> Column:
+    """Whether a time lies on one of some dates, as ranges that a scan can skip files and row groups by."""
+    ranges: list[list[dt.date]] = []
+    for day in sorted(dates):
+        if ranges and day == ranges[-1][1]:
+            ranges[-1][1] = day + dt.timedelta(days=1)
+        else:
+            ranges.append([day, day + dt.timedelta(days=1)])
+    tests = [(time >= F.to_timestamp(F.lit(str(a)))) & (time < F.to_timestamp(F.lit(str(b)))) for a, b in ranges]
+    return reduce(or_, tests, F.lit(False))
+
+
 def refresh_hours(events: DataFrame, table_dir: str, since, until) -> None:
     """Rewrite the hour partitions touched by rows received in [since, until).
 
     The touched hours are a distinct set bounded by the calendar span of the
     data; the rows of those hours received before ``until`` are recounted
-    and the partitions replaced by dynamic partition overwrite.
+    and the partitions replaced by dynamic partition overwrite.  The scan for them is limited to
+    the dates of these hours.
     """
     arrived = events.where(
         (F.col("received_at") >= F.lit(since)) & (F.col("received_at") < F.lit(until)) & F.col("timestamp").isNotNull()
     )
-    touched = arrived.select(_hour_key(F.col("timestamp")).alias("hour")).distinct()
-    known = events.where(F.col("received_at") < F.lit(until)).withColumn("hour", _hour_key(F.col("timestamp")))
+    hours = [r.hour for r in arrived.select(_hour_key(F.col("timestamp")).alias("hour")).distinct().collect()]
+    touched = events.sparkSession.createDataFrame([(h,) for h in hours], "hour string")
+    dates = [dt.date.fromisoformat(d) for d in {h[:10] for h in hours}]
+    known = events.where((F.col("received_at") < F.lit(until)) & on_dates(F.col("timestamp"), dates)).withColumn("hour", _hour_key(F.col("timestamp")))
     rows = known.join(touched, "hour", "left_semi").drop("hour")
     write_hours(rows, table_dir, mode="overwrite")
 

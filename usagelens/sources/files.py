@@ -183,34 +183,27 @@ def write_partitioned(
             spark.conf.set(key, previous)
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the Parquet files below ``path``.
-
-    Asks the Hadoop file system for the folder's content summary (metadata
-    only).  Where the JVM is not reachable from Python, the sizes come from
-    the file metadata column of a scan instead.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return int(p.getFileSystem(conf).getContentSummary(p).getLength())
-    except Exception:
-        files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
-        return int(files.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0])
-
-
 def compact_table(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> int:
     """Rewrite the Parquet table at ``src`` into ``dst`` as fewer, larger files.
 
-    The number of output files is ceil(input bytes / target), reached with an
-    even round-robin repartition so no file is oversized.  The source is
-    left untouched.  Returns the number of output partitions.
+    The scan itself packs small files into tasks of about ``target_bytes``, and each task writes
+    what it read, so no rows are shuffled.  The source is left untouched.  Returns the number of
+    files.
     """
-    total = folder_bytes(spark, src)
-    n = max(1, math.ceil(total / target_bytes))
-    spark.read.parquet(src).repartition(n).write.mode("overwrite").parquet(dst)
-    return n
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    before = {key: spark.conf.get(key, None) for key in packing}
+    try:
+        for key, value in packing.items():
+            spark.conf.set(key, value)
+        spark.read.parquet(src).write.mode("overwrite").parquet(dst)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    return len(spark.read.parquet(dst).inputFiles())
 
 
 def cluster_table(df: DataFrame, path: str, user_col: str, time_col: str, files: int = 64) -> None:
