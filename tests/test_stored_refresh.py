@@ -178,3 +178,14 @@ def test_stored_marts_load_without_base_tables(spark, busy):
     jobs.build_marts(hourly_usage(busy), steps, folder)
     tables, source = marts.load_marts(spark, [(f"{folder}/none", "csv"), (folder, "parquet")], unreadable, None)
     assert source.startswith("parquet") and tables["mart_top_features"].count() == 2
+
+
+def test_forecast_beats_simple_ones(spark, sf001):
+    from usagelens.plans.insights import usage_forecast
+
+    out = work_dir(spark, "forecast")
+    ahead = usage_forecast(spark, sf001, out_dir=out)
+    assert ahead.where("predicted_events is null or predicted_events < 0").isEmpty()
+    assert {r["count"] for r in ahead.groupBy("feature").count().collect()} == {336}
+    error = spark.read.json(f"{out}/error").first()
+    assert error.forecast < min(error.last_week, error["mean"])

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators import adoption
+from usagelens.operators import adoption, forecast
 from usagelens.operators import insights as ins
 from usagelens.operators.users import profile_snapshots
 from usagelens.plans.common import profiles, staged, table, wall_clock
@@ -56,3 +56,16 @@ def feature_adoption_prediction(
     scored = spark.read.parquet(f"{out_dir}/predictions")
     adoption.ranking_quality(scored, usage, as_of, horizon_days).write.mode("overwrite").json(f"{out_dir}/quality")
     return scored
+
+
+def usage_forecast(spark: SparkSession, data_dir: str, as_of=dt.datetime(2024, 3, 18), days: int = 14, out_dir: str | None = None) -> DataFrame:
+    """Each feature's expected events per hour for the next days.
+
+    The forecast is stored in ``out_dir``, with its error against later events beside it.
+    """
+    out_dir = out_dir or work_dir(spark, "forecast")
+    events = table(spark, data_dir, "app_events")
+    forecast.forecast_usage(events, as_of, days).write.mode("overwrite").parquet(f"{out_dir}/forecast")
+    ahead = spark.read.parquet(f"{out_dir}/forecast")
+    forecast.forecast_error(ahead, events, as_of).write.mode("overwrite").json(f"{out_dir}/error")
+    return wall_clock(ahead)
