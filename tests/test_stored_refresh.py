@@ -189,3 +189,15 @@ def test_forecast_beats_simple_ones(spark, sf001):
     assert {r["count"] for r in ahead.groupBy("feature").count().collect()} == {336}
     error = spark.read.json(f"{out}/error").first()
     assert error.forecast < min(error.last_week, error["mean"])
+
+
+def test_late_events_join_stored_sessions(spark):
+    noon, minute = dt.datetime(2024, 1, 1, 23, 30), dt.timedelta(minutes=1)
+    rows = [("a", "x", noon + n * minute, noon) for n in (0, 5, 60, 65)] + [("a", "y", noon + 30 * minute, D3), ("b", "x", noon, D3)]
+    tables = VersionedTables(spark, work_dir(spark, "sessions"))
+    first = refresh.refresh_sessions(tables, _events(spark, rows), D2)
+    assert first.dates["sessions"] == {}
+    second = refresh.refresh_sessions(tables, _events(spark, rows), dt.datetime(2024, 1, 5))
+    got = tables.read_dates("sessions", refresh._SESSIONS, second.dates["sessions"], "session_date").collect()
+    assert [(r.user_id, r.session_start, r.session_end, r.event_count, r.feature_count) for r in got] == [("a", noon, noon + 65 * minute, 5, 2)]
+    assert refresh.refresh_sessions(tables, _events(spark, rows), dt.datetime(2024, 1, 5)) == second
