@@ -118,6 +118,8 @@ def test_repeated_strings_equal_brute_force(spark):
         gone = {j for i in range(len(v) - 199) if seen[v[i : i + 200]] > 1 for j in range(i, i + 200)}
         assert (r.n_bytes, bytes(r.kept)) == (len(v), bytes(c for i, c in enumerate(v) if i not in gone))
         assert sum(s.end - s.start for s in r.spans) == len(gone)
+    assert repeated_passages.remove_repeats(docs.limit(0)).collect() == []
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("packs_")]
     assert len({(a - b) % 133 for a in repeated_passages.COVER for b in repeated_passages.COVER}) == 133
 
 

@@ -192,6 +192,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lots = max(1, texts.rdd.getNumPartitions())
     packed.write.bucketBy(lots, "lot").option("path", path).option("compression", "zstd").saveAsTable(table)
     packs = spark.table(table)
+    # The plan knows the files and their buckets by now; the name is needed no more.
+    spark.sql(f"DROP TABLE {table}")
     size = packs.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     bits = max(0, int(np.ceil(np.log2(max(1, size / TEXT_PER_BUCKET)))))
 
