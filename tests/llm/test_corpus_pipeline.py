@@ -1,12 +1,10 @@
 """The stages of the corpus pipeline, and the operators' limits, on small made-up texts."""
 
 import hashlib
-import os
 import random
 import re
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline

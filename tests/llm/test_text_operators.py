@@ -7,7 +7,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from usagelens.llm import decontamination, language_id, near_duplicates, personal_data, quality_network, repeated_passages
 from usagelens.llm.components import components
