@@ -201,3 +201,14 @@ def test_late_events_join_stored_sessions(spark):
     got = tables.read_dates("sessions", refresh._SESSIONS, second.dates["sessions"], "session_date").collect()
     assert [(r.user_id, r.session_start, r.session_end, r.event_count, r.feature_count) for r in got] == [("a", noon, noon + 65 * minute, 5, 2)]
     assert refresh.refresh_sessions(tables, _events(spark, rows), dt.datetime(2024, 1, 5)) == second
+
+
+def test_streamed_sessions_survive_a_restart(spark):
+    source, out = work_dir(spark, "source"), work_dir(spark, "open_sessions")
+    minute = dt.timedelta(minutes=1)
+    # The job stops while a's session is open; c's event then closes it.  b's has two events only.
+    later = [("a", f, NINE + n * minute, NINE) for n, f in ((20, "x"), (45, "y"), (46, None))]
+    for n, part in enumerate([[("a", "x", NINE, NINE)], [*later, ("b", "x", NINE, NINE), ("b", "x", NINE, NINE), ("c", "x", D2, D2)]]):
+        _events(spark, part).coalesce(1).write.parquet(f"{source}/part_{n}")
+        got = runs.run_sessions(spark, f"{source}/part_*", out).collect()
+    assert [(r.user_id, r.session_start, r.session_end, r.event_count, r.feature_count) for r in got] == [("a", NINE, NINE + 46 * minute, 4, 2)]

@@ -17,8 +17,8 @@ from usagelens.streaming.jobs import (
     stream_feature_popularity,
     stream_hourly_usage,
     stream_ordered_funnel,
-    stream_sessions,
 )
+from usagelens.streaming.open_sessions import stream_sessions
 
 __all__ = [
     "decode_event_stream",
