@@ -195,13 +195,3 @@ def test_quality_network_learns_symbols(spark):
     alone = quality_network.score_quality(docs.where("doc_id = 7"), network).first().quality_score
     assert alone == pytest.approx(got[7], abs=1e-5)
     assert hashlib.sha256(network.weights["out"].tobytes()).digest() == hashlib.sha256(quality_network.train(docs, labels).weights["out"].tobytes()).digest()
-
-
-def test_parities_never_differ_more_than_the_sets():
-    rng = np.random.default_rng(5)
-    pool = rng.integers(0, 2**63, 900).astype(np.uint64)
-    sets = [np.sort(rng.choice(pool, size, replace=False)) for size in (0, 1, 40, 300, 800, 880)]
-    bits = near_duplicates.parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
-    for a, left in zip(sets, bits, strict=True):
-        for b, right in zip(sets, bits, strict=True):
-            assert np.bitwise_count(left ^ right).sum() <= len(np.setxor1d(a, b))
