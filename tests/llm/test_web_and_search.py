@@ -24,6 +24,10 @@ def test_archive_stores_equal_payloads_once(spark, tmp_path):
         assert (got[k].payload_bytes, got[k].payload_digest) == (len(raw), hashlib.sha1(raw).hexdigest())
         assert got[k].payload is None if k in (1, 2) else bytes(got[k].payload) == raw
     assert got[1].url == "http://a/x%20y" and got[2].url is None
+    whole = warc_archive.with_payloads(warc_archive.read_archive(spark, f"{tmp_path}/warc")).collect()
+    assert {r.record: bytes(r.payload).decode() for r in whole} == {k: html or "" for k, _, html in rows} and len(whole) == len(rows)
+    lost = warc_archive.with_payloads(warc_archive.read_archive(spark, f"{tmp_path}/warc").where("record != 9"))
+    assert {r.record for r in lost.where("payload is null").collect()} == {1, 2}
 
 
 def test_longest_rule_wins_and_templates_decide_the_rest(spark):

@@ -146,3 +146,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(parse, "record long, refers_to long, url string, record_type string, payload_digest string, payload_bytes long, payload binary")
+
+
+def with_payloads(found: DataFrame) -> DataFrame:
+    """The records of ``read_archive``, each revisit with the payload of the response it refers to.
+
+    A revisit whose original is not in the table keeps a null payload.
+    """
+    revisits = found.where("record_type = 'revisit'").drop("payload")
+    asked = revisits.select(F.col("refers_to").alias("record")).distinct()
+    responses = found.where("record_type = 'response'")
+    originals = responses.join(asked, "record", "left_semi").select(F.col("record").alias("refers_to"), "payload")
+    return found.where("record_type != 'revisit'").unionByName(revisits.join(originals, "refers_to", "left"))
