@@ -22,3 +22,15 @@ def half_up_ratio(numerator: Column, denominator: Column, places: int = 2, scale
     bottom = (F.lit(2) * d).cast("decimal(38,0)")
     whole = F.call_function("div", top, F.when(d > 0, bottom))
     return F.when(d > 0, whole / F.lit(float(10**places)))
+
+
+def logistic_score(coefficients: dict[str, float], intercept: float) -> Column:
+    """The probability that a fitted logistic regression gives a row, from the columns it names.
+
+    Applying the fitted numbers as a column needs no vectors, and no model object that would have
+    to travel to the executors with its training summary.
+    """
+    total = F.lit(float(intercept))
+    for name, weight in coefficients.items():
+        total = total + F.col(name) * float(weight)
+    return 1.0 / (1.0 + F.exp(-total))

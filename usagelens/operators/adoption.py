@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.functions import logistic_score
+
 #: Pairs to learn from; of larger sets, users are drawn by a hash of their id.
 TRAINING_ROWS = 2_000_000
 SIGNALS = ["reach", "activity", "breadth", "idle_days", "together", "expected"]
@@ -91,8 +92,8 @@ def predict_adoption(staged: DataFrame, users: DataFrame, as_of: dt.datetime, ho
     sample = past.where(F.pmod(F.xxhash64("user_id"), F.lit(10_000)) < int(share * 10_000))
     vectors = VectorAssembler(inputCols=SIGNALS, outputCol="signals")
     model = LogisticRegression(featuresCol="signals", labelCol="adopted", regParam=1e-3).fit(vectors.transform(sample))
-    scored = model.transform(vectors.transform(now))
-    return scored.select("user_id", "feature", vector_to_array("probability")[1].alias("score"))
+    weights = dict(zip(SIGNALS, model.coefficients.toArray(), strict=True))
+    return now.select("user_id", "feature", logistic_score(weights, model.intercept).alias("score"))
 
 
 def ranking_quality(scored: DataFrame, staged: DataFrame, as_of: dt.datetime, horizon_days: int = 30) -> DataFrame:

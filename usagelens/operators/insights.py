@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelens.functions import logistic_score
+
 ANOMALY_COLUMNS = ["scope", "user_id", "window_start", "event_count", "baseline_mean", "baseline_std", "z_score"]
 
 
@@ -139,7 +140,8 @@ def churn_scores(staged: DataFrame, profiles: DataFrame, funnel_steps: DataFrame
         scored = now.withColumn("churn_score", F.lit(None).cast("double"))
     else:
         model = LogisticRegression(featuresCol="signals", labelCol="churned", regParam=0.001).fit(outcomes)
-        scored = model.transform(vectors.transform(now)).withColumn("churn_score", vector_to_array("probability")[1])
+        weights = dict(zip(CHURN_SIGNALS, model.coefficients.toArray(), strict=True))
+        scored = now.withColumn("churn_score", logistic_score(weights, model.intercept))
     score = F.col("churn_score")
     return scored.join(profiles.select("user_id", "user_segment"), "user_id", "left").select(
         "user_id",
