@@ -126,7 +126,7 @@ def read_csv_table(
     case.  Columns that are not declared are ignored, and declared ones that a
     file lacks are NULL.  A file whose header names no declared column raises
     ``ValueError``.  Data rows are joined to their file's header (one row per
-    file).  Text is kept as written, spaces and tabs included; values that do
+    file, sent to every task, so that the data stays in place).  Text is kept as written, spaces and tabs included; values that do
     not fit their type become NULL.
     """
     names = [f.name for f in schema.fields]
@@ -144,7 +144,7 @@ def read_csv_table(
         raise ValueError(f"the header of {unknown.file_path} names none of the columns {', '.join(names)}")
     raw = _csv_reader(spark, _all_text(positional), header=False).csv(path)
     raw = raw.select(F.struct(*positional).alias("cells"), F.array(*positional).alias("row"), F.col("_metadata.file_path").alias("file_path"))
-    rows = raw.join(headers, "file_path").where(~F.col("cells").eqNullSafe(F.col("h")))
+    rows = raw.join(F.broadcast(headers), "file_path").where(~F.col("cells").eqNullSafe(F.col("h")))
     found = {n: F.when(F.col("at")[n] > 0, F.get("row", (F.col("at")[n] - 1).cast("int"))) for n in names}
     return rows.select(*[_typed(found[f.name], f, timestamp_format) for f in schema.fields])
 
