@@ -7,7 +7,7 @@ import pytest
 from usagelens.plans import refresh
 from usagelens.session import work_dir
 from usagelens.sources.versions import VersionedTables
-from usagelens.streaming import runs
+from usagelens.streaming import runs, stream_sessions
 
 EVENTS = "event_id long, user_id string, event string, feature string, timestamp timestamp, received_at timestamp, topic string"
 
@@ -212,3 +212,14 @@ def test_streamed_sessions_survive_a_restart(spark):
         _events(spark, part).coalesce(1).write.parquet(f"{source}/part_{n}")
         got = runs.run_sessions(spark, f"{source}/part_*", out).collect()
     assert [(r.user_id, r.session_start, r.session_end, r.event_count, r.feature_count) for r in got] == [("a", NINE, NINE + 46 * minute, 4, 2)]
+
+
+def test_streamed_sessions_hold_events_exactly_one_gap_apart(spark):
+    source = work_dir(spark, "source")
+    minute, micro = dt.timedelta(minutes=1), dt.timedelta(microseconds=1)
+    rows = [("a", "x", NINE + n * 30 * minute, NINE) for n in range(3)] + [("a", "y", NINE + 90 * minute + micro, NINE), ("c", "x", D2, D2)]
+    _events(spark, rows).coalesce(1).write.parquet(source)
+    got = runs.run_sessions(spark, source, work_dir(spark, "open_sessions")).collect()
+    assert [(r.session_start, r.session_end, r.event_count, r.feature_count) for r in got] == [(NINE, NINE + 60 * minute, 3, 1)]
+    plan = stream_sessions(runs.events_stream(spark, source))._jdf.queryExecution().analyzed().toString()
+    assert "Python" not in plan and "InPandas" not in plan  # a call for each user and batch takes most of the time

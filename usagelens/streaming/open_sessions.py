@@ -1,93 +1,32 @@
-"""Inactivity sessions on a stream, with each open session's features as entries of a stored map."""
+"""Inactivity sessions on a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from usagelens.functions import hours_between
 
-OUTPUT = "user_id string, first long, last long, event_count long, feature_count long"
-
-
-class OpenSessions(StatefulProcessor):
-    """A user's open sessions: their bounds and events, and one entry per session and feature.
-
-    Entries are read and written one at a time in the state store, so a session may last for
-    days and touch any number of features.  A session closes, and its entries go, once the
-    watermark has passed its last event by more than the gap.
-    """
-
-    def __init__(self, gap_micros: int):
-        self.gap = gap_micros
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.sessions = handle.getMapState("sessions", "first long", "last long, events long")
-        self.features = handle.getMapState("features", "first long, feature string", "seen boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for frame in rows:
-            frame = frame.sort_values("micros")
-            times = frame["micros"].to_numpy()
-            for part in np.split(np.arange(len(times)), np.flatnonzero(np.diff(times) > self.gap) + 1):
-                self._add(int(times[part[0]]), int(times[part[-1]]), len(part), set(frame["feature"].iloc[part].dropna()))
-        return iter(())
-
-    def _add(self, first: int, last: int, events: int, features: set[str]) -> None:
-        """Join a run of events with the open sessions that it reaches."""
-        met = [(s, e, n) for (s,), (e, n) in list(self.sessions.iterator()) if s <= last + self.gap and e >= first - self.gap]
-        start = min([first, *(s for s, _, _ in met)])
-        moved = {s for s, _, _ in met if s != start}
-        for s in moved:
-            self.sessions.removeKey((s,))
-        if moved:
-            for s, feature in [k for k in self.features.keys() if k[0] in moved]:
-                self.features.removeKey((s, feature))
-                features.add(feature)
-        for feature in features:
-            self.features.updateValue((start, feature), (True,))
-        end = max([last, *(e for _, e, _ in met)])
-        self.sessions.updateValue((start,), (end, events + sum(n for _, _, n in met)))
-        self.handle.registerTimer((end + self.gap) // 1000 + 1)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now = timerValues.getCurrentWatermarkInMs() * 1000
-        closed = {s: (e, n) for (s,), (e, n) in list(self.sessions.iterator()) if e + self.gap < now}
-        counts = dict.fromkeys(closed, 0)
-        for s, feature in [k for k in self.features.keys() if k[0] in closed] if closed else []:
-            counts[s] += 1
-            self.features.removeKey((s, feature))
-        for s in closed:
-            self.sessions.removeKey((s,))
-        if closed:
-            rows = [(key[0], s, e, n, counts[s]) for s, (e, n) in closed.items()]
-            yield pd.DataFrame(rows, columns=["user_id", "first", "last", "event_count", "feature_count"])
-
-    def close(self) -> None:
-        pass
-
 
 def stream_sessions(events: DataFrame, gap_seconds: int = 30 * 60, min_events: int = 3, delay: str = "5 minutes") -> DataFrame:
     """Inactivity sessions per user on a stream, emitted once the watermark closes them.
 
-    Needs a state store that holds maps, which is RocksDB among Spark's own.
+    An event at most ``gap_seconds`` after the one before stays in its session.  The state holds
+    one row per open session: its bounds, its events, and the name of each feature once.
     """
     rows = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
-    rows = rows.select("user_id", "timestamp", F.unix_micros("timestamp").alias("micros"), "feature")
-    closed = rows.groupBy("user_id").transformWithStateInPandas(OpenSessions(gap_seconds * 1_000_000), OUTPUT, outputMode="Append", timeMode="EventTime")
-    start, end = F.timestamp_micros("first"), F.timestamp_micros("last")
-    return closed.where(F.col("event_count") >= min_events).select(
+    sessions = rows.groupBy("user_id", F.session_window("timestamp", f"{gap_seconds} seconds")).agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("event_count"),
+        F.size(F.collect_set("feature")).cast("long").alias("feature_count"),
+    )
+    return sessions.where(F.col("event_count") >= min_events).select(
         "user_id",
-        start.alias("session_start"),
-        end.alias("session_end"),
-        F.to_date(start).alias("session_date"),
+        "session_start",
+        "session_end",
+        F.to_date("session_start").alias("session_date"),
         "event_count",
         "feature_count",
-        hours_between(start, end).alias("session_duration_hours"),
+        hours_between(F.col("session_start"), F.col("session_end")).alias("session_duration_hours"),
     )
