@@ -195,3 +195,15 @@ def test_quality_network_learns_symbols(spark):
     alone = quality_network.score_quality(docs.where("doc_id = 7"), network).first().quality_score
     assert alone == pytest.approx(got[7], abs=1e-5)
     assert hashlib.sha256(network.weights["out"].tobytes()).digest() == hashlib.sha256(quality_network.train(docs, labels).weights["out"].tobytes()).digest()
+
+
+def test_components_stop_once_every_node_meets_its_smallest(spark, monkeypatch):
+    from usagelens.llm import components as module
+
+    passes = []
+    star = module._star
+    monkeypatch.setattr(module, "_star", lambda links, large: passes.append(large) or star(links, large))
+    got = module.components(spark.createDataFrame([(1, 5), (7, 1), (2, 3)], "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {5: 1, 7: 1, 3: 2} and passes == []
+    got = module.components(spark.createDataFrame([(1, 5), (5, 7)], "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {5: 1, 7: 1} and len(passes) == 2
