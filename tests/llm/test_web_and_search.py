@@ -113,3 +113,11 @@ def test_unigram_search_finds_the_best_path():
         ids, _ = model.search(text)
         assert "".join(names[i][0] for i in ids) == text
         assert sum(names[i][1] for i in ids) == pytest.approx(best(text))
+
+
+def test_characters_that_stand_alone_are_remembered_once():
+    model = piece_codec.PieceModel.of({"▁": (1, 0.0), "a": (2, 0.0), "b": (3, 0.0), "ab": (4, -1.0), "é": (5, 0.0)}, {}, merges=True)
+    ids, ends = model.encode(["éabé?", "?éé ab", "ab?"])
+    assert ids.tolist() == [1, 5, 4, 5, 0, 1, 0, 5, 5, 1, 4, 1, 4, 0]
+    assert ends.tolist() == [0, 5, 11, 14]
+    assert set(model.known) == {"▁", "é", "ab", "?", "▁ab"}
