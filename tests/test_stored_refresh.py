@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from usagelens.operators.sequences import DEFAULT_FUNNELS
 from usagelens.plans import refresh
 from usagelens.session import work_dir
 from usagelens.sources.versions import VersionedTables
@@ -223,3 +225,13 @@ def test_streamed_sessions_hold_events_exactly_one_gap_apart(spark):
     assert [(r.session_start, r.session_end, r.event_count, r.feature_count) for r in got] == [(NINE, NINE + 60 * minute, 3, 1)]
     plan = stream_sessions(runs.events_stream(spark, source))._jdf.queryExecution().analyzed().toString()
     assert "Python" not in plan and "InPandas" not in plan  # a call for each user and batch takes most of the time
+
+
+def test_streamed_funnel_writes_a_folder_in_one_file(spark):
+    source, out = work_dir(spark, "source"), work_dir(spark, "funnel")
+    rows = [(f"u{n}", "x", NINE, NINE) for n in range(40)] + [("z", "x", D3, D3)]
+    _events(spark, rows).withColumn("event", F.lit(DEFAULT_FUNNELS[0][1][0])).coalesce(1).write.parquet(source)
+    reached = runs.run_ordered_funnel(spark, source, out)
+    assert reached.where(F.col("first_reached") == NINE).select("user_id").distinct().count() == 40
+    folders = reached.where(F.col("first_reached") == NINE).select(F.input_file_name().alias("file"), "funnel_type").distinct()
+    assert folders.count() == folders.select("funnel_type").distinct().count()
