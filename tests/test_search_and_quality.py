@@ -109,6 +109,19 @@ def test_stored_index_gives_the_same_answers(spark, sf0001):
     ]
 
 
+def test_stored_tables_are_packed_tightly(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from usagelens.session import work_dir
+    from usagelens.sources.versions import VersionedTables
+
+    folder = VersionedTables(spark, work_dir(spark, "packed")).write("ids", spark.range(100))
+    files = [pq.ParquetFile(f) for f in glob.glob(f"{folder}/*.parquet")]
+    assert {f.metadata.row_group(0).column(0).compression for f in files if f.metadata.num_row_groups} == {"ZSTD"}
+
+
 def test_index_of_segments_equals_scoring_everything(spark):
     """Texts are made up: few words, so that many documents tie and terms are common in one segment only."""
     import datetime as dt
